@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope.operators import aggregates as agg
-from salescope.operators import joins, order_lines
+from salescope.operators import features, joins, order_lines, profile, sampling
 from salescope.session import write_table
 from salescope.sources.tables import SalesTables
 
@@ -153,3 +153,68 @@ def approx_customers_per_category_month(spark: SparkSession, folder: str) -> Dat
 def approx_sales_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate sales quartiles and 99th percentile per category."""
     return agg.approx_sales_quantiles(fact_of(SalesTables.read(spark, folder)))
+
+
+def profile_order_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, spread, extremes and quartiles of sales and quantity of current lines."""
+    return profile.numeric_profile(
+        _lines(SalesTables.read(spark, folder)), ["sales", "quantity"]
+    )
+
+
+def profile_customer_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric profile of the Customer sheet."""
+    return profile.numeric_profile(
+        SalesTables.read(spark, folder).customers, ["customer_id", "balance"]
+    )
+
+
+def profile_customer_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, distinct values, most frequent value and its count per Customer text column."""
+    return profile.text_profile(
+        SalesTables.read(spark, folder).customers, ["customer_name", "segment", "city"]
+    )
+
+
+CUSTOMER_METRIC_COLUMNS = ["TotalSpent", "AvgSpent", "OrderCount", "UniqueProducts", "TotalQuantity"]
+
+
+def standardized_metrics_of(t: SalesTables) -> DataFrame:
+    metrics = customer_metrics_of(t)
+    return features.standardize(metrics, CUSTOMER_METRIC_COLUMNS).select(
+        "customer_id", *CUSTOMER_METRIC_COLUMNS
+    )
+
+
+def standardize_customer_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The five customer metrics scaled to zero mean and unit population spread."""
+    return standardized_metrics_of(SalesTables.read(spark, folder))
+
+
+def customer_holdout_split(
+    spark: SparkSession, folder: str, fraction: float = 0.25, seed: int = 42
+) -> DataFrame:
+    """Repeatable hash hold-out split of customers."""
+    metrics = customer_metrics_of(SalesTables.read(spark, folder))
+    return sampling.hash_split(metrics, ["customer_id"], fraction, seed).select(
+        "customer_id", "is_test"
+    )
+
+
+def lag_features_of(t: SalesTables) -> DataFrame:
+    return features.lag_features(product_metrics_of(t))
+
+
+def lag_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Product metrics with the previous three rows' sales and units per category."""
+    return lag_features_of(SalesTables.read(spark, folder))
+
+
+def forecast_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category: next month number and the last three rows' sales and units."""
+    return features.forecast_inputs(lag_features(spark, folder))
+
+
+def product_one_hot(spark: SparkSession, folder: str, category_id: float = 1.4) -> DataFrame:
+    """One-hot product levels for the rows of one category."""
+    return features.product_one_hot(product_metrics_of(SalesTables.read(spark, folder)), category_id)

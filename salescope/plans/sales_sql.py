@@ -269,3 +269,116 @@ SELECT trim(lower(cu.segment), {WHITESPACE_SQL}) AS segment, count(*)::BIGINT AS
 FROM customer_metrics m JOIN shop_customers cu ON m.customer_id = cu.customer_id
 GROUP BY 1"""
 )
+
+
+def hash_draw_sql(seed: int, *parts: str) -> str:
+    """SQL for the unsigned 32-bit MD5 draw of ``seed|part...``."""
+    text = " || '|' || ".join([f"'{seed}'"] + [f"CAST({p} AS VARCHAR)" for p in parts])
+    return f"('0x' || substr(md5({text}), 1, 8))::UBIGINT"
+
+
+def numeric_profile_sql(source: str, columns: list[str], nan_as_null: bool = False) -> str:
+    """Profile of ``columns`` of the relation ``source`` (count, mean, std, min, quartiles, max)."""
+    parts = []
+    for c in columns:
+        v = f"CAST({c} AS DOUBLE)"
+        if nan_as_null:
+            v = f"CASE WHEN isnan({v}) THEN NULL ELSE {v} END"
+        parts.append(f"SELECT '{c}' AS column_name, {v} AS value FROM {source}")
+    body = "\nUNION ALL\n".join(parts)
+    return f"""
+SELECT column_name, count(value)::BIGINT AS count, avg(value) AS mean,
+       stddev_samp(value) AS std, min(value) AS min,
+       quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50,
+       quantile_cont(value, 0.75) AS p75, max(value) AS max
+FROM ({body}) GROUP BY column_name"""
+
+
+PROFILE_ORDER_NUMBERS_SQL = "WITH" + _CURRENT + numeric_profile_sql("lines", ["sales", "quantity"])
+
+PROFILE_CUSTOMER_NUMBERS_SQL = numeric_profile_sql("shop_customers", ["customer_id", "balance"])
+
+PROFILE_CUSTOMER_TEXT_SQL = """
+WITH long AS (
+  SELECT 'customer_name' AS column_name, customer_name AS value FROM shop_customers
+  UNION ALL SELECT 'segment', segment FROM shop_customers
+  UNION ALL SELECT 'city', city FROM shop_customers),
+freq AS (SELECT column_name, value, count(*) AS c FROM long WHERE value IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY c DESC, value) AS rn
+           FROM freq)
+SELECT column_name, sum(c)::BIGINT AS count, count(*)::BIGINT AS unique,
+       max(value) FILTER (WHERE rn = 1) AS top, max(c) FILTER (WHERE rn = 1)::BIGINT AS freq
+FROM ranked GROUP BY column_name"""
+
+_METRIC_COLS = ["TotalSpent", "AvgSpent", "OrderCount", "UniqueProducts", "TotalQuantity"]
+
+STANDARDIZE_CUSTOMER_METRICS_SQL = (
+    "WITH"
+    + _CUSTOMER_METRICS
+    + "\nSELECT customer_id, "
+    + ", ".join(
+        f"CASE WHEN {c} IS NULL THEN NULL WHEN stddev_pop({c}) OVER () = 0 THEN 0.0 "
+        f"ELSE ({c} - avg({c}) OVER ()) / stddev_pop({c}) OVER () END AS {c}"
+        for c in _METRIC_COLS
+    )
+    + "\nFROM customer_metrics"
+)
+
+CUSTOMER_HOLDOUT_SPLIT_SQL = (
+    "WITH"
+    + _CUSTOMER_METRICS
+    + f"""
+SELECT customer_id, {hash_draw_sql(42, 'customer_id')} < 0.25 * 4294967296 AS is_test
+FROM customer_metrics"""
+)
+
+_LAGGED = (
+    _PRODUCT_METRICS
+    + """,
+lagged_all AS (
+  SELECT *,
+    lag(TotalSales, 1) OVER w AS TotalSales_lag1, lag(TotalSales, 2) OVER w AS TotalSales_lag2,
+    lag(TotalSales, 3) OVER w AS TotalSales_lag3,
+    lag(TotalQuantity, 1) OVER w AS TotalQuantity_lag1,
+    lag(TotalQuantity, 2) OVER w AS TotalQuantity_lag2,
+    lag(TotalQuantity, 3) OVER w AS TotalQuantity_lag3
+  FROM product_metrics
+  WINDOW w AS (PARTITION BY category_id ORDER BY order_month, product_id)),
+lagged AS (
+  SELECT product_id, category_id, order_month, TotalSales, AvgSales, TotalQuantity, OrderCount,
+         TotalSales_lag1, TotalSales_lag2, TotalSales_lag3,
+         TotalQuantity_lag1, TotalQuantity_lag2, TotalQuantity_lag3
+  FROM lagged_all
+  WHERE AvgSales IS NOT NULL AND TotalSales_lag3 IS NOT NULL AND TotalQuantity_lag3 IS NOT NULL)"""
+)
+
+LAG_FEATURES_SQL = "WITH" + _LAGGED + "\nSELECT * FROM lagged"
+
+FORECAST_INPUTS_SQL = (
+    "WITH"
+    + _LAGGED
+    + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY category_id ORDER BY order_month DESC, product_id DESC)
+           AS back, count(*) OVER (PARTITION BY category_id) AS n
+  FROM lagged)
+SELECT category_id, ((SELECT max(order_month) FROM lagged) % 12 + 1)::INT AS next_month,
+  max(TotalSales) FILTER (WHERE back = 1) AS TotalSales_lag1,
+  max(TotalSales) FILTER (WHERE back = 2) AS TotalSales_lag2,
+  max(TotalSales) FILTER (WHERE back = 3) AS TotalSales_lag3,
+  max(TotalQuantity) FILTER (WHERE back = 1) AS TotalQuantity_lag1,
+  max(TotalQuantity) FILTER (WHERE back = 2) AS TotalQuantity_lag2,
+  max(TotalQuantity) FILTER (WHERE back = 3) AS TotalQuantity_lag3
+FROM ranked WHERE n >= 3 GROUP BY category_id"""
+)
+
+PRODUCT_ONE_HOT_SQL = (
+    "WITH"
+    + _PRODUCT_METRICS
+    + """,
+rows AS (SELECT * FROM product_metrics WHERE category_id = 1.4)
+SELECT product_id, order_month,
+       (dense_rank() OVER (ORDER BY product_id) - 1)::INT AS level,
+       (SELECT count(DISTINCT product_id) FROM rows)::INT AS levels, TotalSales
+FROM rows"""
+)
