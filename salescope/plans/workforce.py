@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import os
+import warnings
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salescope.operators import features, profile, sampling
+from salescope.functions.cleaning import day_code, department_code, nan_to_null
+from salescope.functions.hashing import below_fraction, hash_draw
+from salescope.operators import evaluation, features, models, profile, sampling
 from salescope.operators import workforce as wf
-from salescope.session import write_table
+from salescope.session import cut_lineage, write_table
 from salescope.sources.tables import read_workers
 
 
@@ -66,3 +74,177 @@ def profile_worker_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, spread, extremes and quartiles of the export's numeric columns."""
     view = wf.numeric_worker_view(read_workers(spark, folder))
     return profile.numeric_profile(view, wf.WORKER_NUMERIC_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Models of target attainment and productivity
+# ---------------------------------------------------------------------------
+
+ATTAINMENT_FEATURES = ["team", "department_code", "day_code"]
+
+
+def _scaled_split(clean: DataFrame, is_train):
+    """Scale the attainment features by the training rows' mean and population std."""
+    train = clean.where(is_train)
+    stats = features.scaling_stats(train, ATTAINMENT_FEATURES)
+    scaled = features.standardize(clean, ATTAINMENT_FEATURES, fit_on=train)
+    return cut_lineage(models.assemble(scaled, ATTAINMENT_FEATURES)), stats
+
+
+def _attainment_models(
+    spark: SparkSession,
+    folder: str,
+    settings: models.ModelSettings,
+    names: tuple[str, ...] = ("logistic", "forest", "tree"),
+):
+    clean = clean_records_of(spark, folder)
+    split = sampling.stratified_split(clean, "target_met", "record_id", 0.3, 42)
+    data, stats = _scaled_split(split.withColumn("label", F.col("target_met").cast("double")), ~F.col("is_test"))
+    train = data.where(~F.col("is_test"))
+    test = data.where(F.col("is_test"))
+    n_train = train.count()
+    estimators = {
+        "logistic": lambda: models.logistic(n_train),
+        "forest": lambda: models.forest_classifier(settings),
+        "tree": lambda: models.tree_classifier(settings),
+    }
+    jobs = [(name, estimators[name](), "label") for name in names]
+    return models.fit_many(jobs, train, settings.parallelism), train, test, stats
+
+
+def target_attainment_models(
+    spark: SparkSession, folder: str, settings: models.ModelSettings = models.DEFAULT_SETTINGS
+) -> DataFrame:
+    """Logistic, forest and tree classifiers of target met; per-class quality on test rows."""
+    fitted, _, test, _ = _attainment_models(spark, folder, settings)
+    parts = []
+    for name in ("logistic", "forest", "tree"):
+        report = evaluation.classification_report(models.predict(fitted[name], test), "label")
+        parts.append(report.select(F.lit(name).alias("model"), "*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def logistic_attainment_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    """Intercept and coefficients of the logistic model on scaled team, department, day."""
+    fitted, _, _, _ = _attainment_models(spark, folder, models.DEFAULT_SETTINGS, ("logistic",))
+    m = fitted["logistic"]
+    terms = [("intercept", float(m.intercept))] + [
+        (c, float(v)) for c, v in zip(ATTAINMENT_FEATURES, m.coefficients.toArray())
+    ]
+    return spark.createDataFrame(terms, "term string, coefficient double")
+
+
+def target_attainment_probability(
+    spark: SparkSession, folder: str, scenarios: DataFrame | None = None
+) -> DataFrame:
+    """Percent probability of meeting the target for (team, department, day) scenarios.
+
+    Scenario text is cleaned and coded like the export; unknown codes give no row.
+    """
+    if scenarios is None:
+        scenarios = spark.createDataFrame([(8, "sweing", "saturday")], "team bigint, department string, day string")
+    fitted, _, _, stats = _attainment_models(spark, folder, models.DEFAULT_SETTINGS, ("logistic",))
+    coded = scenarios.select(
+        F.col("team").cast("long").alias("team"),
+        "department",
+        "day",
+        department_code(F.col("department")).alias("department_code"),
+        day_code(F.col("day")).alias("day_code"),
+    ).dropna(subset=["team", "department_code", "day_code"])
+    scaled = coded
+    for c in ATTAINMENT_FEATURES:
+        mean, sd = stats[c]
+        x = F.col(c).cast("double")
+        scaled = scaled.withColumn(f"_{c}", (x - F.lit(mean)) / F.lit(sd) if sd else F.lit(0.0))
+    inputs = models.assemble(scaled, [f"_{c}" for c in ATTAINMENT_FEATURES])
+    scored = fitted["logistic"].transform(inputs)
+    return scored.select(
+        "team",
+        "department",
+        "day",
+        (F.lit(100.0) * vector_to_array("probability")[1]).alias("probability_pct"),
+    )
+
+
+def attainment_cross_validation(
+    spark: SparkSession, folder: str, folds: int = 5, settings: models.ModelSettings = models.DEFAULT_SETTINGS
+) -> DataFrame:
+    """Accuracy of the scaled logistic model on each of five stratified folds."""
+    clean = clean_records_of(spark, folder).withColumn("label", F.col("target_met").cast("double"))
+    dealt = cut_lineage(sampling.stratified_folds(clean, "target_met", ["record_id"], folds, 42))
+
+    def one(k: int) -> DataFrame:
+        data, _ = _scaled_split(dealt, F.col("fold") != k)
+        train = data.where(F.col("fold") != k)
+        model = models.logistic(train.count()).setLabelCol("label").fit(train)
+        acc = evaluation.accuracy(models.predict(model, data.where(F.col("fold") == k)), "label")
+        return acc.select(F.lit(k).cast("int").alias("fold"), F.col("n").alias("n_test"), "accuracy")
+
+    with ThreadPoolExecutor(max_workers=settings.parallelism) as pool:
+        parts = list(pool.map(one, range(1, folds + 1)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _productivity(spark: SparkSession, folder: str, settings: models.ModelSettings):
+    """Forest of actual productivity on raw department dummies, team and target."""
+    raw_columns = spark.read.parquet(os.path.join(folder, "worker_days.parquet")).columns
+    if "actual_productivity" not in raw_columns:
+        warnings.warn("worker export has no actual_productivity column; productivity model skipped")
+        return None
+    workers = read_workers(spark, folder)
+    levels = sorted(
+        r[0] for r in workers.select("department").distinct().collect() if r[0] is not None
+    )
+    dummy_levels = levels[1:]
+    rows = workers.select(
+        "record_id",
+        "department",
+        "team",
+        nan_to_null(F.col("targeted_productivity")).alias("targeted_productivity"),
+        nan_to_null(F.col("actual_productivity")).alias("actual_productivity"),
+    ).dropna(subset=["team", "targeted_productivity", "actual_productivity"])
+    dummy_cols = []
+    for i, level in enumerate(dummy_levels):
+        name = f"_dept_{i}"
+        rows = rows.withColumn(name, F.coalesce((F.col("department") == F.lit(level)).cast("double"), F.lit(0.0)))
+        dummy_cols.append(name)
+    rows = rows.withColumn("is_test", below_fraction(hash_draw(42, "record_id"), 0.2))
+    data = cut_lineage(models.assemble(rows, dummy_cols + ["team", "targeted_productivity"]))
+    train = data.where(~F.col("is_test"))
+    test = data.where(F.col("is_test"))
+    model = models.regressor("forest", settings).setLabelCol("actual_productivity").fit(train)
+    return models.predict(model, test), train.count()
+
+
+def productivity_regression(
+    spark: SparkSession, folder: str, settings: models.ModelSettings = models.DEFAULT_SETTINGS
+) -> DataFrame:
+    """Test mean squared error of the 100-tree productivity forest; no row without a label."""
+    result = _productivity(spark, folder, settings)
+    if result is None:
+        return spark.createDataFrame([], "n_train bigint, n_test bigint, mse double")
+    scored, n_train = result
+    return scored.agg(
+        F.lit(n_train).cast("long").alias("n_train"),
+        F.count(F.lit(1)).alias("n_test"),
+        F.avg((F.col("actual_productivity") - F.col("prediction")) ** 2).alias("mse"),
+    )
+
+
+def actual_vs_predicted_productivity(
+    spark: SparkSession, folder: str, settings: models.ModelSettings = models.DEFAULT_SETTINGS
+) -> DataFrame:
+    """Actual and predicted productivity of each test record of the productivity forest."""
+    result = _productivity(spark, folder, settings)
+    if result is None:
+        return spark.createDataFrame([], "record_id bigint, actual double, predicted double")
+    scored, _ = result
+    return scored.select(
+        "record_id", F.col("actual_productivity").alias("actual"), F.col("prediction").alias("predicted")
+    )
