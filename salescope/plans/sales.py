@@ -218,3 +218,27 @@ def forecast_inputs(spark: SparkSession, folder: str) -> DataFrame:
 def product_one_hot(spark: SparkSession, folder: str, category_id: float = 1.4) -> DataFrame:
     """One-hot product levels for the rows of one category."""
     return features.product_one_hot(product_metrics_of(SalesTables.read(spark, folder)), category_id)
+
+
+def _land_sheets(spark: SparkSession, folder: str) -> tuple[str, str]:
+    from salescope.session import work_path
+    from salescope.sources.order_sheets import land_order_sheets
+    from salescope.sources.tables import read_order_text
+
+    table, quarantine = work_path(spark, "order_lines"), work_path(spark, "order_quarantine")
+    land_order_sheets(read_order_text(spark, folder), table, quarantine)
+    return table, quarantine
+
+
+def ingest_order_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Land text Orders-sheet rows as typed order lines; returns the landed table."""
+    from salescope.sources.order_sheets import TYPED_COLUMNS
+
+    table, _ = _land_sheets(spark, folder)
+    return spark.read.parquet(table).select(*TYPED_COLUMNS)
+
+
+def order_sheet_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantined sheet rows with the first failing column and its raw cell."""
+    _, quarantine = _land_sheets(spark, folder)
+    return spark.read.parquet(quarantine).select("file_name", "row_num", "reason", "raw_value")

@@ -382,3 +382,61 @@ SELECT product_id, order_month,
        (SELECT count(DISTINCT product_id) FROM rows)::INT AS levels, TotalSales
 FROM rows"""
 )
+
+_SHEET_PARSED = f"""
+sheet_rows AS (
+  SELECT DISTINCT * FROM order_sheet_text
+  WHERE NOT (order_id_number = 'order_id_number' AND customer_id = 'customer_id'
+             AND product_id = 'product_id' AND order_date = 'order_date'
+             AND sales = 'sales' AND quantity = 'quantity')),
+trimmed AS (
+  SELECT *, trim(order_id_number, {WHITESPACE_SQL}) AS t_order, trim(customer_id, {WHITESPACE_SQL}) AS t_cust,
+         trim(product_id, {WHITESPACE_SQL}) AS t_prod, trim(order_date, {WHITESPACE_SQL}) AS t_date,
+         trim(sales, {WHITESPACE_SQL}) AS t_sales, trim(quantity, {WHITESPACE_SQL}) AS t_qty
+  FROM sheet_rows),
+parsed AS (
+  SELECT file_name, row_num, order_id_number, customer_id, product_id, order_date AS raw_date,
+         sales AS raw_sales, quantity AS raw_quantity,
+    CASE WHEN regexp_full_match(t_order, '[0-9]+(\\.0)?')
+         THEN TRY_CAST(regexp_extract(t_order, '^([0-9]+)', 1) AS BIGINT) END AS p_order,
+    CASE WHEN regexp_full_match(t_cust, '[0-9]+(\\.0)?')
+         THEN TRY_CAST(regexp_extract(t_cust, '^([0-9]+)', 1) AS BIGINT) END AS p_cust,
+    CASE WHEN regexp_full_match(t_prod, '[0-9]+(\\.0)?')
+         THEN TRY_CAST(regexp_extract(t_prod, '^([0-9]+)', 1) AS BIGINT) END AS p_prod,
+    CASE WHEN regexp_full_match(t_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( 00:00:00)?')
+         THEN CAST(TRY_STRPTIME(substr(t_date, 1, 10), '%Y-%m-%d') AS TIMESTAMP) END AS p_date,
+    CASE WHEN regexp_full_match(t_sales, '-?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST(t_sales AS DOUBLE) END
+      AS p_sales,
+    CASE WHEN regexp_full_match(t_qty, '[0-9]+(\\.0)?')
+         THEN TRY_CAST(regexp_extract(t_qty, '^([0-9]+)', 1) AS BIGINT) END AS p_qty,
+    t_sales = '' AS sales_empty, t_qty = '' AS qty_empty
+  FROM trimmed),
+judged AS (
+  SELECT *, CASE
+    WHEN p_order IS NULL THEN 'order_id_number'
+    WHEN p_cust IS NULL THEN 'customer_id'
+    WHEN p_prod IS NULL THEN 'product_id'
+    WHEN p_date IS NULL THEN 'order_date'
+    WHEN p_sales IS NULL AND NOT sales_empty THEN 'sales'
+    WHEN p_qty IS NULL AND NOT qty_empty THEN 'quantity' END AS reason
+  FROM parsed)"""
+
+INGEST_ORDER_SHEETS_SQL = (
+    "WITH"
+    + _SHEET_PARSED
+    + """
+SELECT file_name, row_num, p_order AS order_id_number, p_cust AS customer_id, p_prod AS product_id,
+       p_date AS order_date, p_sales AS sales, p_qty AS quantity
+FROM judged WHERE reason IS NULL"""
+)
+
+ORDER_SHEET_REJECTS_SQL = (
+    "WITH"
+    + _SHEET_PARSED
+    + """
+SELECT file_name, row_num, reason, CASE reason
+    WHEN 'order_id_number' THEN order_id_number WHEN 'customer_id' THEN customer_id
+    WHEN 'product_id' THEN product_id WHEN 'order_date' THEN raw_date
+    WHEN 'sales' THEN raw_sales ELSE raw_quantity END AS raw_value
+FROM judged WHERE reason IS NOT NULL"""
+)
