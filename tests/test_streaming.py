@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -18,6 +19,15 @@ from salescope.streaming.order_lines import (
 )
 
 
+def _publish(df, staging, landing, name):
+    """Write ``df`` as drop files directly inside the landing folder."""
+    df.write.parquet(os.path.join(staging, name))
+    os.makedirs(landing, exist_ok=True)
+    for f in sorted(os.listdir(os.path.join(staging, name))):
+        if f.endswith(".parquet"):
+            shutil.copy(os.path.join(staging, name, f), os.path.join(landing, f"{name}-{f}"))
+
+
 def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
@@ -44,9 +54,10 @@ def test_stream_with_restart_retracts_corrections(spark, odd_dir):
     totals_path = os.path.join(scratch, "totals")
     sink = OrderLinesSink(os.path.join(scratch, "lines"), buckets=8, derived={totals_path: customer_partials})
     cut = orders.agg(F.expr("percentile_approx(loaded_at, 0.5)")).first()[0]
-    orders.where(F.col("loaded_at") <= cut).write.parquet(os.path.join(landing, "first"))
+    staging = os.path.join(scratch, "staging")
+    _publish(orders.where(F.col("loaded_at") <= cut), staging, landing, "first")
     run_order_stream(spark, landing, ck, sink, files_per_batch=2)
-    orders.where(F.col("loaded_at") > cut).write.parquet(os.path.join(landing, "second"))
+    _publish(orders.where(F.col("loaded_at") > cut), staging, landing, "second")
     run_order_stream(spark, landing, ck, sink, files_per_batch=2)
     lines = current_order_lines(orders)
     assert _same(read_order_lines(spark, sink.table_path), lines)
