@@ -191,7 +191,9 @@ def attainment_cross_validation(
     return out
 
 
-def _productivity(spark: SparkSession, folder: str, settings: models.ModelSettings):
+def productivity_model(
+    spark: SparkSession, folder: str, settings: models.ModelSettings = models.DEFAULT_SETTINGS
+):
     """Forest of actual productivity on raw department dummies, team and target."""
     raw_columns = spark.read.parquet(os.path.join(folder, "worker_days.parquet")).columns
     if "actual_productivity" not in raw_columns:
@@ -226,10 +228,14 @@ def productivity_regression(
     spark: SparkSession, folder: str, settings: models.ModelSettings = models.DEFAULT_SETTINGS
 ) -> DataFrame:
     """Test mean squared error of the 100-tree productivity forest; no row without a label."""
-    result = _productivity(spark, folder, settings)
+    result = productivity_model(spark, folder, settings)
     if result is None:
         return spark.createDataFrame([], "n_train bigint, n_test bigint, mse double")
-    scored, n_train = result
+    return productivity_error(*result)
+
+
+def productivity_error(scored: DataFrame, n_train: int) -> DataFrame:
+    """Row counts and test mean squared error of scored productivity records."""
     return scored.agg(
         F.lit(n_train).cast("long").alias("n_train"),
         F.count(F.lit(1)).alias("n_test"),
@@ -237,14 +243,18 @@ def productivity_regression(
     )
 
 
+def productivity_points(scored: DataFrame) -> DataFrame:
+    """Actual against predicted productivity per test record."""
+    return scored.select(
+        "record_id", F.col("actual_productivity").alias("actual"), F.col("prediction").alias("predicted")
+    )
+
+
 def actual_vs_predicted_productivity(
     spark: SparkSession, folder: str, settings: models.ModelSettings = models.DEFAULT_SETTINGS
 ) -> DataFrame:
     """Actual and predicted productivity of each test record of the productivity forest."""
-    result = _productivity(spark, folder, settings)
+    result = productivity_model(spark, folder, settings)
     if result is None:
         return spark.createDataFrame([], "record_id bigint, actual double, predicted double")
-    scored, _ = result
-    return scored.select(
-        "record_id", F.col("actual_productivity").alias("actual"), F.col("prediction").alias("predicted")
-    )
+    return productivity_points(result[0])
