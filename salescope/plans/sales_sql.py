@@ -440,3 +440,93 @@ SELECT file_name, row_num, reason, CASE reason
     WHEN 'sales' THEN raw_sales ELSE raw_quantity END AS raw_value
 FROM judged WHERE reason IS NOT NULL"""
 )
+
+_PRODUCT_SPLIT_20 = f"{hash_draw_sql(42, 'product_id', 'order_month')} < 0.2 * 4294967296"
+
+CATEGORY_FEATURE_MEANS_SQL = (
+    "WITH"
+    + _PRODUCT_METRICS
+    + f"""
+SELECT avg(category_id) AS category_id, avg(OrderCount) AS OrderCount,
+       avg(TotalQuantity) AS TotalQuantity, avg(AvgSales) AS AvgSales,
+       count(*)::BIGINT AS train_rows
+FROM product_metrics
+WHERE AvgSales IS NOT NULL AND NOT ({_PRODUCT_SPLIT_20})"""
+)
+
+NAIVE_FORECAST_ERRORS_SQL = (
+    "WITH"
+    + _MONTHLY
+    + """,
+pairs AS (
+  SELECT m.category_id, m.total_sales AS y, p.total_sales AS p, m.total_sales - p.total_sales AS e
+  FROM monthly m JOIN monthly p
+    ON p.category_id = m.category_id AND p.year = m.year - 1 AND p.month = m.month)
+SELECT category_id, count(*)::BIGINT AS pairs, avg(abs(e)) AS mae, avg(e * e) AS mse,
+       sqrt(avg(e * e)) AS rmse,
+       CASE WHEN min(y) = max(y) THEN CASE WHEN sum(e * e) = 0 THEN 1.0 ELSE 0.0 END
+            ELSE 1 - sum(e * e) / (var_pop(y) * count(*)) END AS r2,
+       100 * avg(abs(e / y)) FILTER (WHERE y <> 0) AS mape,
+       100 * avg(e / y) FILTER (WHERE y <> 0) AS mpe,
+       100 * sqrt(avg((e / y) * (e / y)) FILTER (WHERE y <> 0)) AS rmspe,
+       count(*) FILTER (WHERE y = 0)::BIGINT AS zero_actuals
+FROM pairs GROUP BY category_id"""
+)
+
+_SEGMENT_POINTS = (
+    _CUSTOMER_METRICS
+    + ",\nscaled AS (SELECT customer_id, "
+    + ", ".join(
+        f"CASE WHEN {c} IS NULL THEN NULL WHEN stddev_pop({c}) OVER () = 0 THEN 0.0 "
+        f"ELSE ({c} - avg({c}) OVER ()) / stddev_pop({c}) OVER () END AS {c}"
+        for c in _METRIC_COLS
+    )
+    + " FROM customer_metrics),\npoints AS (SELECT * FROM scaled WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in _METRIC_COLS)
+    + "),\ncentres AS (SELECT * FROM (VALUES (0, -0.3), (1, 0.5), (2, 3.0)) t(cluster, v)),\n"
+    + "dists AS (SELECT p.customer_id, c.cluster, sqrt("
+    + " + ".join(f"(p.{c} - c.v) * (p.{c} - c.v)" for c in _METRIC_COLS)
+    + ") AS distance FROM points p, centres c),\n"
+    + "assigned AS (SELECT customer_id, cluster::INT AS cluster, distance FROM (\n"
+    + "  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY distance, cluster) AS rn\n"
+    + "  FROM dists) WHERE rn = 1)"
+)
+
+ASSIGN_CUSTOMER_SEGMENTS_SQL = "WITH" + _SEGMENT_POINTS + "\nSELECT * FROM assigned"
+
+SEGMENT_INERTIA_SQL = (
+    "WITH"
+    + _SEGMENT_POINTS
+    + """
+SELECT cluster, count(*)::BIGINT AS customers, sum(distance * distance) AS inertia
+FROM assigned GROUP BY cluster"""
+)
+
+SEGMENT_SCATTER_POINTS_SQL = (
+    "WITH"
+    + _SEGMENT_POINTS
+    + """
+SELECT 'customer' AS kind, a.customer_id::BIGINT AS id, a.cluster, p.TotalSpent, p.AvgSpent,
+       p.OrderCount
+FROM assigned a JOIN points p USING (customer_id)
+UNION ALL
+SELECT 'centre', cluster::BIGINT, cluster::INT, v, v, v FROM centres"""
+)
+
+SEGMENT_LABEL_AGREEMENT_SQL = (
+    "WITH"
+    + _SEGMENT_POINTS
+    + f""",
+coded AS (
+  SELECT customer_id, CASE trim(lower(segment), {WHITESPACE_SQL})
+    WHEN 'retail' THEN 0 WHEN 'wholesale' THEN 1 WHEN 'online' THEN 2 WHEN 'corporate' THEN 3 END AS b
+  FROM shop_customers),
+pairs AS (
+  SELECT a.cluster::DOUBLE AS a, c.b::DOUBLE AS b, a.cluster - c.b AS e
+  FROM assigned a JOIN coded c USING (customer_id) WHERE c.b IS NOT NULL)
+SELECT count(*)::BIGINT AS customers, avg(abs(e)) AS mae, avg(e * e) AS mse,
+       sqrt(avg(e * e)) AS rmse,
+       CASE WHEN min(a) = max(a) THEN CASE WHEN sum(e * e) = 0 THEN 1.0 ELSE 0.0 END
+            ELSE 1 - sum(e * e) / (var_pop(a) * count(*)) END AS r2
+FROM pairs"""
+)

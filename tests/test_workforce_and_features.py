@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from salescope.plans import sales, sales_sql, workforce, workforce_sql
+from salescope.plans import products, sales, sales_sql, segments, workforce, workforce_sql
 from tests.conftest import check_against_sql
 
 CASES = [
@@ -26,6 +26,12 @@ CASES = [
     (workforce.worker_team_attainment, workforce_sql.WORKER_TEAM_ATTAINMENT_SQL),
     (workforce.weekday_productivity, workforce_sql.WEEKDAY_PRODUCTIVITY_SQL),
     (workforce.profile_worker_numbers, workforce_sql.PROFILE_WORKER_NUMBERS_SQL),
+    (products.category_feature_means, sales_sql.CATEGORY_FEATURE_MEANS_SQL),
+    (products.naive_forecast_errors, sales_sql.NAIVE_FORECAST_ERRORS_SQL),
+    (segments.assign_customer_segments, sales_sql.ASSIGN_CUSTOMER_SEGMENTS_SQL),
+    (segments.segment_inertia, sales_sql.SEGMENT_INERTIA_SQL),
+    (segments.segment_scatter_points, sales_sql.SEGMENT_SCATTER_POINTS_SQL),
+    (segments.segment_label_agreement, sales_sql.SEGMENT_LABEL_AGREEMENT_SQL),
 ]
 
 
