@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -400,9 +403,7 @@ def grid_search(
         model = est.copy().setLabelCol(label).fit(dealt.where(F.col("fold") != k))
         return (rate, depth, k), model.evaluateEachIteration(dealt.where(F.col("fold") == k), "squared")
 
-    from concurrent.futures import ThreadPoolExecutor
-
-    with ThreadPoolExecutor(max_workers=max(1, settings.parallelism)) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, 2 * settings.parallelism)) as pool:
         traces = dict(pool.map(fit_and_trace, jobs))
 
     def r2(mse: float, k: int) -> float:
@@ -431,6 +432,33 @@ def _grid_table(spark: SparkSession, results, families=BOOSTED_FAMILIES) -> Data
     )
 
 
+_GRID_MEMO: dict = {}
+
+
+def _input_signature(folder: str) -> tuple:
+    """Size and modification time of the sales tables, to reuse results of the same input."""
+    sig = []
+    for t in ("shop_orders", "shop_customers", "shop_products", "shop_categories"):
+        path = os.path.join(folder, f"{t}.parquet")
+        try:
+            st = os.stat(path)
+            sig.append((t, st.st_size, st.st_mtime_ns))
+        except OSError:
+            sig.append((t, None, None))
+    return tuple(sig)
+
+
+def tuning_search(spark: SparkSession, folder: str, settings: models.ModelSettings):
+    """Tuning rows, selected features and grid results; the grid is searched once per input."""
+    rows = _tuning_rows(spark, folder)
+    train = rows.where(~F.col("is_test"))
+    selected = _selected(_importances(train, settings))
+    key = (os.path.abspath(folder), _input_signature(folder), tuple(selected), settings)
+    if key not in _GRID_MEMO:
+        _GRID_MEMO[key] = grid_search(train, selected, settings=settings)
+    return rows, selected, _GRID_MEMO[key]
+
+
 def boosted_grid_search(
     spark: SparkSession, folder: str, settings: models.ModelSettings = models.DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -439,10 +467,8 @@ def boosted_grid_search(
     MLlib's boosting has no leaf-weight penalty, so both families fit the same model
     and their rows agree; each grid point is fitted once and reported for both.
     """
-    rows = _tuning_rows(spark, folder)
-    train = rows.where(~F.col("is_test"))
-    selected = _selected(_importances(train, settings))
-    return _grid_table(spark, grid_search(train, selected, settings=settings))
+    _, _, results = tuning_search(spark, folder, settings)
+    return _grid_table(spark, results)
 
 
 def tuned_sales_models(
@@ -453,11 +479,9 @@ def tuned_sales_models(
     Boosted models and least squares use the selected features; ridge uses both scaled
     features, as its coefficient table does.
     """
-    rows = _tuning_rows(spark, folder)
+    rows, selected, results = tuning_search(spark, folder, settings)
     train = rows.where(~F.col("is_test"))
     test = rows.where(F.col("is_test"))
-    selected = _selected(_importances(train, settings))
-    results = grid_search(train, selected, settings=settings)
     best = max(range(len(results)), key=lambda i: (results[i][3], -i))
     b_rounds, b_rate, b_depth, _ = results[best]
     data_sel = models.assemble(rows, selected)
