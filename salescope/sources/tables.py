@@ -11,6 +11,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ORDER_SCHEMA = T.StructType(
@@ -137,3 +138,39 @@ class SalesTables:
             products=read_products(spark, folder),
             categories=read_categories(spark, folder),
         )
+
+
+# Text the worker CSV export uses for a missing value.
+CSV_NULL_TOKENS = ("", "NA", "NaN", "nan", "null")
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A headed CSV export read with a declared schema.
+
+    The header must name the schema's columns in order, NA-like text becomes null, and
+    malformed values fail the read instead of silently turning into nulls.
+    """
+    df = (
+        spark.read.option("header", True)
+        .option("enforceSchema", False)
+        .option("mode", "FAILFAST")
+        .option("nullValue", "")
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .schema(schema)
+        .csv(path)
+    )
+    out = df
+    for f in schema.fields:
+        if isinstance(f.dataType, T.StringType):
+            out = out.withColumn(
+                f.name,
+                F.when(F.col(f.name).isin(list(CSV_NULL_TOKENS[1:])), F.lit(None).cast("string")).otherwise(
+                    F.col(f.name)
+                ),
+            )
+    return out
+
+
+def read_workers_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The worker-productivity export as CSV, typed like ``worker_days``."""
+    return read_csv_table(spark, path, WORKER_SCHEMA)
