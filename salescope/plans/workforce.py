@@ -6,6 +6,8 @@ import os
 import warnings
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from salescope.functions.cleaning import day_code, department_code, nan_to_null
 from salescope.functions.hashing import below_fraction, hash_draw
 from salescope.operators import evaluation, features, models, profile, sampling
 from salescope.operators import workforce as wf
+from salescope.operators.scaling import PopulationScaler
 from salescope.session import cut_lineage, write_table
 from salescope.sources.tables import read_workers
 
@@ -83,12 +86,12 @@ def profile_worker_numbers(spark: SparkSession, folder: str) -> DataFrame:
 ATTAINMENT_FEATURES = ["team", "department_code", "day_code"]
 
 
-def _scaled_split(clean: DataFrame, is_train):
-    """Scale the attainment features by the training rows' mean and population std."""
-    train = clean.where(is_train)
-    stats = features.scaling_stats(train, ATTAINMENT_FEATURES)
-    scaled = features.standardize(clean, ATTAINMENT_FEATURES, fit_on=train)
-    return cut_lineage(models.assemble(scaled, ATTAINMENT_FEATURES)), stats
+def _classifier(name: str, n_train: int, settings: models.ModelSettings):
+    if name == "logistic":
+        return models.logistic(n_train)
+    if name == "forest":
+        return models.forest_classifier(settings)
+    return models.tree_classifier(settings)
 
 
 def _attainment_models(
@@ -97,29 +100,38 @@ def _attainment_models(
     settings: models.ModelSettings,
     names: tuple[str, ...] = ("logistic", "forest", "tree"),
 ):
-    clean = clean_records_of(spark, folder)
-    split = sampling.stratified_split(clean, "target_met", "record_id", 0.3, 42)
-    data, stats = _scaled_split(split.withColumn("label", F.col("target_met").cast("double")), ~F.col("is_test"))
-    train = data.where(~F.col("is_test"))
-    test = data.where(F.col("is_test"))
+    """Pipelines (train-fitted scaling, assembly, classifier) fitted on the 70% split."""
+    clean = clean_records_of(spark, folder).withColumn("label", F.col("target_met").cast("double"))
+    for c in ATTAINMENT_FEATURES:
+        clean = clean.withColumn(c, F.col(c).cast("double"))
+    split = cut_lineage(sampling.stratified_split(clean, "target_met", "record_id", 0.3, 42))
+    train = split.where(~F.col("is_test"))
+    test = split.where(F.col("is_test"))
     n_train = train.count()
-    estimators = {
-        "logistic": lambda: models.logistic(n_train),
-        "forest": lambda: models.forest_classifier(settings),
-        "tree": lambda: models.tree_classifier(settings),
-    }
-    jobs = [(name, estimators[name](), "label") for name in names]
-    return models.fit_many(jobs, train, settings.parallelism), train, test, stats
+
+    def fit(name):
+        pipe = Pipeline(
+            stages=[
+                PopulationScaler(inputCols=ATTAINMENT_FEATURES),
+                VectorAssembler(inputCols=ATTAINMENT_FEATURES, outputCol="features"),
+                _classifier(name, n_train, settings),
+            ]
+        )
+        return name, pipe.fit(train)
+
+    with ThreadPoolExecutor(max_workers=settings.parallelism) as pool:
+        fitted = dict(pool.map(fit, names))
+    return fitted, train, test
 
 
 def target_attainment_models(
     spark: SparkSession, folder: str, settings: models.ModelSettings = models.DEFAULT_SETTINGS
 ) -> DataFrame:
     """Logistic, forest and tree classifiers of target met; per-class quality on test rows."""
-    fitted, _, test, _ = _attainment_models(spark, folder, settings)
+    fitted, _, test = _attainment_models(spark, folder, settings)
     parts = []
     for name in ("logistic", "forest", "tree"):
-        report = evaluation.classification_report(models.predict(fitted[name], test), "label")
+        report = evaluation.classification_report(fitted[name].transform(test), "label")
         parts.append(report.select(F.lit(name).alias("model"), "*"))
     out = parts[0]
     for p in parts[1:]:
@@ -129,8 +141,8 @@ def target_attainment_models(
 
 def logistic_attainment_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Intercept and coefficients of the logistic model on scaled team, department, day."""
-    fitted, _, _, _ = _attainment_models(spark, folder, models.DEFAULT_SETTINGS, ("logistic",))
-    m = fitted["logistic"]
+    fitted, _, _ = _attainment_models(spark, folder, models.DEFAULT_SETTINGS, ("logistic",))
+    m = fitted["logistic"].stages[-1]
     terms = [("intercept", float(m.intercept))] + [
         (c, float(v)) for c, v in zip(ATTAINMENT_FEATURES, m.coefficients.toArray())
     ]
@@ -142,11 +154,12 @@ def target_attainment_probability(
 ) -> DataFrame:
     """Percent probability of meeting the target for (team, department, day) scenarios.
 
-    Scenario text is cleaned and coded like the export; unknown codes give no row.
+    Scenario text is cleaned and coded like the export; unknown codes give no row.  The
+    fitted pipeline scales the codes with the training statistics, once.
     """
     if scenarios is None:
         scenarios = spark.createDataFrame([(8, "sweing", "saturday")], "team bigint, department string, day string")
-    fitted, _, _, stats = _attainment_models(spark, folder, models.DEFAULT_SETTINGS, ("logistic",))
+    fitted, _, _ = _attainment_models(spark, folder, models.DEFAULT_SETTINGS, ("logistic",))
     coded = scenarios.select(
         F.col("team").cast("long").alias("team"),
         "department",
@@ -154,33 +167,50 @@ def target_attainment_probability(
         department_code(F.col("department")).alias("department_code"),
         day_code(F.col("day")).alias("day_code"),
     ).dropna(subset=["team", "department_code", "day_code"])
-    scaled = coded
+    inputs = coded.select(
+        "team",
+        "department",
+        "day",
+        *[F.col(c).cast("double").alias(f"_{c}") for c in ATTAINMENT_FEATURES],
+    )
     for c in ATTAINMENT_FEATURES:
-        mean, sd = stats[c]
-        x = F.col(c).cast("double")
-        scaled = scaled.withColumn(f"_{c}", (x - F.lit(mean)) / F.lit(sd) if sd else F.lit(0.0))
-    inputs = models.assemble(scaled, [f"_{c}" for c in ATTAINMENT_FEATURES])
+        inputs = inputs.withColumnRenamed(c, f"_raw_{c}").withColumnRenamed(f"_{c}", c)
     scored = fitted["logistic"].transform(inputs)
     return scored.select(
-        "team",
+        F.col("_raw_team").alias("team"),
         "department",
         "day",
         (F.lit(100.0) * vector_to_array("probability")[1]).alias("probability_pct"),
     )
 
 
+def attainment_pipeline(n_train: int) -> Pipeline:
+    """Scale the attainment features on the training rows, assemble, fit the logistic model."""
+    return Pipeline(
+        stages=[
+            PopulationScaler(inputCols=ATTAINMENT_FEATURES),
+            VectorAssembler(inputCols=ATTAINMENT_FEATURES, outputCol="features"),
+            models.logistic(n_train),
+        ]
+    )
+
+
 def attainment_cross_validation(
     spark: SparkSession, folder: str, folds: int = 5, settings: models.ModelSettings = models.DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Accuracy of the scaled logistic model on each of five stratified folds."""
+    """Accuracy of the scaled logistic pipeline on each of five stratified folds.
+
+    The pipeline's scaler is refitted on the four training folds of every split.
+    """
     clean = clean_records_of(spark, folder).withColumn("label", F.col("target_met").cast("double"))
+    for c in ATTAINMENT_FEATURES:
+        clean = clean.withColumn(c, F.col(c).cast("double"))
     dealt = cut_lineage(sampling.stratified_folds(clean, "target_met", ["record_id"], folds, 42))
 
     def one(k: int) -> DataFrame:
-        data, _ = _scaled_split(dealt, F.col("fold") != k)
-        train = data.where(F.col("fold") != k)
-        model = models.logistic(train.count()).setLabelCol("label").fit(train)
-        acc = evaluation.accuracy(models.predict(model, data.where(F.col("fold") == k)), "label")
+        train = dealt.where(F.col("fold") != k)
+        model = attainment_pipeline(train.count()).fit(train)
+        acc = evaluation.accuracy(model.transform(dealt.where(F.col("fold") == k)), "label")
         return acc.select(F.lit(k).cast("int").alias("fold"), F.col("n").alias("n_test"), "accuracy")
 
     with ThreadPoolExecutor(max_workers=settings.parallelism) as pool:

@@ -110,3 +110,17 @@ def test_classification_report_hand_case(spark):
     never = spark.createDataFrame([(1, 0), (0, 0)], "y int, p int")
     zero = {r["label"]: r for r in evaluation.classification_report(never, "y", "p").collect()}
     assert zero["1"]["precision"] == 0.0 and zero["1"]["f1"] == 0.0
+
+
+def test_population_scaler_in_pipeline(spark):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+
+    from salescope.operators.scaling import PopulationScaler
+
+    df = spark.createDataFrame([(1.0, 5.0, 0.0), (2.0, 5.0, 1.0), (3.0, 5.0, 1.0)], "x double, c double, label double")
+    scaler = PopulationScaler(inputCols=["x", "c"]).fit(df)
+    got = [(round(r["x"], 6), r["c"]) for r in scaler.transform(df).orderBy("x").collect()]
+    assert got == [(-1.224745, 0.0), (0.0, 0.0), (1.224745, 0.0)]
+    pipe = Pipeline(stages=[PopulationScaler(inputCols=["x"]), VectorAssembler(inputCols=["x"], outputCol="features"), models.logistic(3)])
+    assert pipe.fit(df).transform(df).count() == 3
