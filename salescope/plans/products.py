@@ -307,6 +307,37 @@ def monthly_demand_models(
     return cmp.scores.select("model", "target", "n_train", "n_test", "mae", "mse", "rmse", "r2")
 
 
+def category_month_forecast(
+    spark: SparkSession, folder: str, settings: models.ModelSettings = models.DEFAULT_SETTINGS
+) -> DataFrame:
+    """Next calendar month's sales and units per category from its last three months.
+
+    Forest models are fitted on every row of the calendar-month lag table; each
+    category's input is the month after the latest month of the range, with the latest
+    three months as lags.
+    """
+    monthly = monthly_category_sales_of(SalesTables.read(spark, folder))
+    lagged = monthly_lag_features(monthly).withColumn("is_test", F.lit(False))
+    cmp = compare_regressors(
+        lagged, MONTHLY_FEATURES, ["total_sales", "total_quantity"], names=("forest",), settings=settings
+    )
+    idx = F.col("year") * 12 + F.col("month") - 1
+    latest = monthly.agg(F.max(idx)).first()[0]
+    recent = monthly.withColumn("_back", F.lit(latest) - idx).where(F.col("_back") < 3)
+    inputs = recent.groupBy("category_id").agg(
+        *[F.max(F.when(F.col("_back") == k - 1, F.col("total_sales"))).alias(f"sales_lag{k}") for k in (1, 2, 3)],
+        *[F.max(F.when(F.col("_back") == k - 1, F.col("total_quantity"))).alias(f"quantity_lag{k}") for k in (1, 2, 3)],
+    )
+    nxt = latest + 1
+    inputs = inputs.withColumn("year", F.lit(nxt // 12).cast("int")).withColumn("month", F.lit(nxt % 12 + 1).cast("int"))
+    scored = models.assemble(inputs, MONTHLY_FEATURES)
+    sales_p = models.predict(cmp.fitted[("forest", "total_sales")], scored, "predicted_sales")
+    both = models.predict(cmp.fitted[("forest", "total_quantity")], sales_p, "predicted_quantity")
+    return both.select(
+        "category_id", "year", F.col("month").cast("int").alias("month"), "predicted_sales", "predicted_quantity"
+    )
+
+
 # ---------------------------------------------------------------------------
 # Feature selection and tuning of the sales model on (category, month)
 # ---------------------------------------------------------------------------
