@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salescope.functions.hashing import below_fraction, hash_draw
 from salescope.operators.joins import bounded_broadcast
@@ -38,14 +39,29 @@ def rank_in_ranges(
         d = d.withColumn(name, expr)
     keys = group + range_names
     counts = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rc"))
-    by_group = Window.partitionBy(*group) if group else Window.partitionBy(F.lit(0))
-    offsets = counts.select(
-        *keys,
-        (F.sum("_rc").over(by_group.orderBy(*range_names)) - F.col("_rc")).alias("_off"),
-        F.sum("_rc").over(by_group).alias("_group_n"),
-    )
+    if group:
+        by_group = Window.partitionBy(*group)
+        offsets = counts.select(
+            *keys,
+            (F.sum("_rc").over(by_group.orderBy(*range_names)) - F.col("_rc")).alias("_off"),
+            F.sum("_rc").over(by_group).alias("_group_n"),
+        )
+        offsets = bounded_broadcast(offsets)
+    else:
+        # One row per range: the running offsets are computed on the driver.
+        rows = sorted(counts.collect(), key=lambda r: tuple(r[k] for k in range_names))
+        total = sum(r["_rc"] for r in rows)
+        running, table = 0, []
+        for r in rows:
+            table.append(tuple(r[k] for k in range_names) + (running, total))
+            running += r["_rc"]
+        schema = T.StructType(
+            [T.StructField(k, counts.schema[k].dataType) for k in range_names]
+            + [T.StructField("_off", T.LongType()), T.StructField("_group_n", T.LongType())]
+        )
+        offsets = F.broadcast(d.sparkSession.createDataFrame(table, schema))
     return (
-        d.join(bounded_broadcast(offsets), keys)
+        d.join(offsets, keys)
         .withColumn(
             "_pos",
             F.col("_off") + F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1,
@@ -58,13 +74,15 @@ def rank_by_draw(
     df: DataFrame, keys: list[str], seed: int = 42, class_col: str | None = None
 ) -> DataFrame:
     """Add ``_rank`` (0-based rank by (draw, keys) within the class) and ``_class_n``."""
-    cls: Column = F.col(class_col) if class_col else F.lit(0)
-    d = df.withColumn("_class", cls).withColumn("_h", hash_draw(seed, *keys))
+    d = df.withColumn("_h", hash_draw(seed, *keys))
+    group = []
+    if class_col:
+        d = d.withColumn("_class", F.col(class_col))
+        group = ["_class"]
     order = [F.col("_h")] + [F.col(k) for k in keys]
-    ranked = rank_in_ranges(d, ["_class"], [F.shiftright(F.col("_h"), 32 - RANGE_BITS)], order)
-    return ranked.withColumnRenamed("_pos", "_rank").withColumnRenamed(
-        "_group_n", "_class_n"
-    ).drop("_class", "_h")
+    ranked = rank_in_ranges(d, group, [F.shiftright(F.col("_h"), 32 - RANGE_BITS)], order)
+    out = ranked.withColumnRenamed("_pos", "_rank").withColumnRenamed("_group_n", "_class_n")
+    return out.drop("_h", *group)
 
 
 def stratified_split(
