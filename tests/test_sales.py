@@ -94,3 +94,25 @@ def test_approx_quantiles_rank_bounds(spark, odd_dir):
             hi = sum(1 for x in vs if x <= v)
             # some rank of v must lie within 0.01 n of q n
             assert lo - 0.01 * n - 1e-9 <= q * n + 1e-9 and hi + 0.01 * n + 1e-9 >= q * n - 1e-9
+
+
+def test_customer_metrics_with_one_customer_holding_a_third(spark):
+    import pandas as pd
+
+    from salescope.operators.aggregates import customer_metrics
+
+    # made-up lines: customer 1 holds a third of them, some sales and quantities missing
+    rows = []
+    for i in range(3000):
+        cust = 1 if i % 3 == 0 else 2 + i % 97
+        sales = None if i % 11 == 0 else float((i * 37) % 500) - 50.0
+        qty = None if i % 13 == 0 else i % 7
+        rows.append((cust, 10 + i % 23, sales, qty))
+    df = spark.createDataFrame(rows, "customer_id long, product_id long, sales double, quantity long")
+    got = customer_metrics(df.repartition(16)).toPandas().set_index("customer_id").sort_index()
+    pdf = pd.DataFrame(rows, columns=["customer_id", "product_id", "sales", "quantity"])
+    g = pdf.groupby("customer_id")
+    assert (got["OrderCount"] == g["sales"].count()).all()
+    assert (got["UniqueProducts"] == g["product_id"].nunique()).all()
+    assert (got["TotalQuantity"] == g["quantity"].sum().astype("int64")).all()
+    assert ((got["TotalSpent"] - g["sales"].sum()).abs() < 1e-6).all()
