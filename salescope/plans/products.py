@@ -6,6 +6,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from salescope.plans.sales import (
     monthly_category_sales_of,
     product_metrics_of,
 )
-from salescope.session import cut_lineage
+from salescope.session import cut_lineage, input_signature, kept_model
 from salescope.sources.tables import SalesTables
 from salescope.operators.aggregates import monthly_lag_features
 
@@ -124,30 +125,56 @@ def _lagged_rows(spark: SparkSession, folder: str) -> DataFrame:
     return _split(lag_features_of(SalesTables.read(spark, folder)), 0.2)
 
 
+SALES_TABLES = ["shop_orders", "shop_customers", "shop_products", "shop_categories"]
+
+
 def lagged_demand_models(
     spark: SparkSession, folder: str, settings: models.ModelSettings = models.DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Four regressors per target from category, month and the six lagged row values."""
+    """Four regressors per target from category, month and the six lagged row values.
+
+    The fitted forest models are kept in the work folder for ``forecast_next_month``.
+    """
     cmp = compare_regressors(
         _lagged_rows(spark, folder), LAG_FEATURES, ["TotalSales", "TotalQuantity"], settings=settings
     )
+    sig = input_signature(folder, SALES_TABLES) + f"-{hash(settings) & 0xFFFFFFFF:08x}"
+    for target in ("TotalSales", "TotalQuantity"):
+        model = cmp.fitted[("forest", target)]
+        kept_model(spark, f"lagged_forest_{target}", sig, lambda m=model: m, RandomForestRegressionModel.load)
     return cmp.scores.select("model", "target", "n_train", "n_test", "mae", "mse", "rmse", "r2")
 
 
 def forecast_next_month(
     spark: SparkSession, folder: str, settings: models.ModelSettings = models.DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Next month's sales and units per category from the lagged forest models."""
+    """Next month's sales and units per category from the lagged forest models.
+
+    Uses the forests kept by ``lagged_demand_models`` for the same input, fitting and
+    keeping them first if that job has not run.
+    """
     t = SalesTables.read(spark, folder)
     lagged = lag_features_of(t)
-    cmp = compare_regressors(
-        _split(lagged, 0.2), LAG_FEATURES, ["TotalSales", "TotalQuantity"], names=("forest",), settings=settings
-    )
+    sig = input_signature(folder, SALES_TABLES) + f"-{hash(settings) & 0xFFFFFFFF:08x}"
+    fitted = {}
+    cmp_cache = {}
+
+    def fit(target):
+        if "cmp" not in cmp_cache:
+            cmp_cache["cmp"] = compare_regressors(
+                _split(lagged, 0.2), LAG_FEATURES, ["TotalSales", "TotalQuantity"], names=("forest",), settings=settings
+            )
+        return cmp_cache["cmp"].fitted[("forest", target)]
+
+    for target in ("TotalSales", "TotalQuantity"):
+        fitted[target] = kept_model(
+            spark, f"lagged_forest_{target}", sig, lambda tg=target: fit(tg), RandomForestRegressionModel.load
+        )
     inputs = features.forecast_inputs(lagged).withColumn("order_month", F.col("next_month"))
     scored = models.assemble(inputs, LAG_FEATURES)
-    sales = models.predict(cmp.fitted[("forest", "TotalSales")], scored, "predicted_sales")
-    both = models.predict(cmp.fitted[("forest", "TotalQuantity")], sales, "predicted_quantity")
-    return both.select("category_id", "next_month", "predicted_sales", "predicted_quantity")
+    sales = models.predict(fitted["TotalSales"], scored, "predicted_sales")
+    both = models.predict(fitted["TotalQuantity"], sales, "predicted_quantity")
+    return both.select("category_id", F.col("next_month").cast("int").alias("next_month"), "predicted_sales", "predicted_quantity")
 
 
 def linear_demand_coefficients(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,8 +32,17 @@ def product_metrics_of(t: SalesTables) -> DataFrame:
 
 
 def current_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Order lines with exact repeats dropped and later corrections applied."""
-    return _lines(SalesTables.read(spark, folder))
+    """Order lines with exact repeats dropped and later corrections applied.
+
+    The landed rows are merged into a bucketed order-lines table in the work folder
+    (the same upsert the streaming job applies per micro-batch), which is returned.
+    """
+    from salescope.session import work_path
+    from salescope.streaming.order_lines import OrderLinesSink, read_order_lines
+
+    sink = OrderLinesSink(work_path(spark, "order_lines"))
+    sink.merge(SalesTables.read(spark, folder).orders)
+    return read_order_lines(spark, sink.table_path)
 
 
 def late_order_lines(spark: SparkSession, folder: str) -> DataFrame:

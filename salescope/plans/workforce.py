@@ -6,7 +6,7 @@ import os
 import warnings
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from salescope.functions.hashing import below_fraction, hash_draw
 from salescope.operators import evaluation, features, models, profile, sampling
 from salescope.operators import workforce as wf
 from salescope.operators.scaling import PopulationScaler
-from salescope.session import cut_lineage, write_table
+from salescope.session import cut_lineage, input_signature, kept_model, write_table
 from salescope.sources.tables import read_workers
 
 
@@ -127,8 +127,15 @@ def _attainment_models(
 def target_attainment_models(
     spark: SparkSession, folder: str, settings: models.ModelSettings = models.DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Logistic, forest and tree classifiers of target met; per-class quality on test rows."""
+    """Logistic, forest and tree classifiers of target met; per-class quality on test rows.
+
+    The fitted logistic pipeline is kept in the work folder for
+    ``target_attainment_probability``.
+    """
     fitted, _, test = _attainment_models(spark, folder, settings)
+    kept_model(
+        spark, "attainment_logistic", input_signature(folder, ["worker_days"]), lambda: fitted["logistic"], PipelineModel.load
+    )
     parts = []
     for name in ("logistic", "forest", "tree"):
         report = evaluation.classification_report(fitted[name].transform(test), "label")
@@ -159,7 +166,13 @@ def target_attainment_probability(
     """
     if scenarios is None:
         scenarios = spark.createDataFrame([(8, "sweing", "saturday")], "team bigint, department string, day string")
-    fitted, _, _ = _attainment_models(spark, folder, models.DEFAULT_SETTINGS, ("logistic",))
+    logistic = kept_model(
+        spark,
+        "attainment_logistic",
+        input_signature(folder, ["worker_days"]),
+        lambda: _attainment_models(spark, folder, models.DEFAULT_SETTINGS, ("logistic",))[0]["logistic"],
+        PipelineModel.load,
+    )
     coded = scenarios.select(
         F.col("team").cast("long").alias("team"),
         "department",
@@ -175,7 +188,7 @@ def target_attainment_probability(
     )
     for c in ATTAINMENT_FEATURES:
         inputs = inputs.withColumnRenamed(c, f"_raw_{c}").withColumnRenamed(f"_{c}", c)
-    scored = fitted["logistic"].transform(inputs)
+    scored = logistic.transform(inputs)
     return scored.select(
         F.col("_raw_team").alias("team"),
         "department",

@@ -124,3 +124,23 @@ def test_population_scaler_in_pipeline(spark):
     assert got == [(-1.224745, 0.0), (0.0, 0.0), (1.224745, 0.0)]
     pipe = Pipeline(stages=[PopulationScaler(inputCols=["x"]), VectorAssembler(inputCols=["x"], outputCol="features"), models.logistic(3)])
     assert pipe.fit(df).transform(df).count() == 3
+
+
+def test_scaled_pipeline_saves_and_loads(spark):
+    import os
+    import tempfile
+
+    from pyspark.ml import Pipeline, PipelineModel
+    from pyspark.ml.feature import VectorAssembler
+
+    from salescope.operators.scaling import PopulationScaler
+
+    df = spark.createDataFrame([(1.0, 0.0), (2.0, 1.0), (3.0, 1.0), (4.0, 0.0)], "x double, label double")
+    pipe = Pipeline(stages=[PopulationScaler(inputCols=["x"]), VectorAssembler(inputCols=["x"], outputCol="features"), models.logistic(4)])
+    model = pipe.fit(df)
+    path = os.path.join(tempfile.mkdtemp(prefix="pipe-"), "m")
+    model.write().save(path)
+    back = PipelineModel.load(path)
+    a = [r["probability"][1] for r in model.transform(df).collect()]
+    b = [r["probability"][1] for r in back.transform(df).collect()]
+    assert a == b
