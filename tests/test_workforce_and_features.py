@@ -114,3 +114,20 @@ def test_cleaning_hand_case(spark):
 
     df = spark.createDataFrame([("Sweing",), ("finishing ",), ("\tfinishing",), ("sewing",)], "d string")
     assert [r[0] for r in df.select(department_code(F.col("d"))).collect()] == [2, 1, 1, None]
+
+
+def test_rank_by_draw_is_a_total_order(spark, small_dir):
+    from salescope.functions.hashing import hash_draw
+    from salescope.operators import sampling
+
+    metrics = sales.product_month_metrics(spark, small_dir)
+    ranked = sampling.rank_by_draw(metrics, ["product_id", "order_month"], 42).withColumn(
+        "_h", hash_draw(42, "product_id", "order_month")
+    )
+    rows = ranked.select("_rank", "_class_n", "_h", "product_id", "order_month").collect()
+    n = len(rows)
+    assert sorted(r["_rank"] for r in rows) == list(range(n))
+    assert all(r["_class_n"] == n for r in rows)
+    by_rank = sorted(rows, key=lambda r: r["_rank"])
+    keys = [(r["_h"], r["product_id"], r["order_month"]) for r in by_rank]
+    assert keys == sorted(keys)
