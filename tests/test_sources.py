@@ -28,6 +28,7 @@ def test_worker_csv_round_trip(spark, odd_dir):
 def test_worker_csv_tokens_and_bad_header(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     header = ",".join(f.name for f in WORKER_SCHEMA.fields)
+    # made-up export row with NA tokens and an empty cell
     with open(os.path.join(folder, "a.csv"), "w") as f:
         f.write(header + "\n")
         f.write("1,2020-01-04 00:00:00,NA,Saturday,3,0.8,1.5,,60,0,10.5,NaN\n")
