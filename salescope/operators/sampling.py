@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescope.functions.hashing import below_fraction, hash_draw
-from salescope.operators.joins import bounded_broadcast
 
 RANGE_BITS = 10
 
@@ -31,7 +30,8 @@ def rank_in_ranges(
     ``ranges`` are coarse expressions that sort the same way as the leading ``order``
     keys.  Rows are numbered inside each (group, range) and shifted by the number of
     rows in earlier ranges, taken from a small table of range counts.  So the widest
-    window holds one range, never a whole group.
+    window holds one range, never a whole group.  The offsets table is an aggregate of
+    one row per (group, range); AQE broadcasts it once its measured size is known.
     """
     range_names = [f"_rg{i}" for i in range(len(ranges))]
     d = df
@@ -46,7 +46,6 @@ def rank_in_ranges(
             (F.sum("_rc").over(by_group.orderBy(*range_names)) - F.col("_rc")).alias("_off"),
             F.sum("_rc").over(by_group).alias("_group_n"),
         )
-        offsets = bounded_broadcast(offsets)
     else:
         # One row per range: the running offsets are computed on the driver.
         rows = sorted(counts.collect(), key=lambda r: tuple(r[k] for k in range_names))
