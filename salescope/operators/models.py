@@ -46,7 +46,7 @@ class ModelSettings:
     deep_depth: int = 6
     tree_depth: int = 30
     seed: int = 42
-    parallelism: int = 4
+    parallelism: int = 8
 
 
 DEFAULT_SETTINGS = ModelSettings()
@@ -152,7 +152,7 @@ def fit_many(
 
     def fit(job):
         key, est, label = job
-        return key, est.copy().setLabelCol(label).setFeaturesCol("features").fit(train)
+        return key, est.copy().setLabelCol(label).fit(train)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return dict(pool.map(fit, jobs))

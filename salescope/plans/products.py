@@ -102,20 +102,25 @@ def category_outlook(
         [(float(c), float(means["OrderCount"]), float(means["TotalQuantity"]), float(means["AvgSales"])) for c in cats],
         "category_id double, OrderCount double, TotalQuantity double, AvgSales double",
     )
-    sales = compare_regressors(rows, OUTLOOK_SALES_FEATURES, ["TotalSales"], settings=settings)
-    qty = compare_regressors(rows, OUTLOOK_QUANTITY_FEATURES, ["TotalQuantity"], settings=settings)
-    s_in = models.assemble(scen, OUTLOOK_SALES_FEATURES)
-    q_in = models.assemble(scen, OUTLOOK_QUANTITY_FEATURES)
+    cmp = compare_regressors(
+        rows,
+        OUTLOOK_SALES_FEATURES,
+        ["TotalSales", "TotalQuantity"],
+        settings=settings,
+        features_by_target={"TotalSales": OUTLOOK_SALES_FEATURES, "TotalQuantity": OUTLOOK_QUANTITY_FEATURES},
+    )
+    s_in = models.assemble(scen, OUTLOOK_SALES_FEATURES, cmp.features_col["TotalSales"])
+    q_in = models.assemble(scen, OUTLOOK_QUANTITY_FEATURES, cmp.features_col["TotalQuantity"])
     parts = []
     for name in models.REGRESSORS:
-        ps = models.predict(sales.fitted[(name, "TotalSales")], s_in).select(
+        ps = models.predict(cmp.fitted[(name, "TotalSales")], s_in).select(
             "category_id", F.greatest(F.lit(0.0), F.col("prediction")).alias("predicted_sales")
         )
-        pq = models.predict(qty.fitted[(name, "TotalQuantity")], q_in).select(
+        pq = models.predict(cmp.fitted[(name, "TotalQuantity")], q_in).select(
             "category_id", F.greatest(F.lit(0.0), F.col("prediction")).alias("predicted_quantity")
         )
         parts.append(ps.join(pq, "category_id").select(F.lit(name).alias("model"), "*"))
-    r2 = sales.scores.select("model", F.col("r2").alias("sales_test_r2"))
+    r2 = cmp.scores.where(F.col("target") == "TotalSales").select("model", F.col("r2").alias("sales_test_r2"))
     return _union(parts).join(r2, "model").select(
         "model", "category_id", "predicted_sales", "predicted_quantity", "sales_test_r2"
     )

@@ -130,20 +130,26 @@ def run_order_stream(
     checkpoint_dir: str,
     sink: OrderLinesSink,
     files_per_batch: int = 12,
-) -> None:
-    """Process every landed file not yet in the checkpoint, then stop (``availableNow``)."""
+    every: str | None = None,
+):
+    """Stream landed drop files into ``sink``.
+
+    By default every file not yet in the checkpoint is processed and the call returns
+    (``availableNow``), which suits scheduled runs.  With ``every`` (for example
+    ``"5 minutes"``) the query keeps running on that processing-time trigger and its
+    handle is returned.
+    """
     stream = (
         spark.readStream.schema(ORDER_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing_dir)
     )
-    query = (
-        stream.writeStream.foreachBatch(sink)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return query
 
 
 def read_order_lines(spark: SparkSession, table_path: str) -> DataFrame:
