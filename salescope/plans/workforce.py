@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -237,7 +238,12 @@ def attainment_cross_validation(
 def productivity_model(
     spark: SparkSession, folder: str, settings: models.ModelSettings = models.DEFAULT_SETTINGS
 ):
-    """Forest of actual productivity on raw department dummies, team and target."""
+    """Forest of actual productivity on raw department dummies, team and target.
+
+    Returns the scored test records and the training row count.  The fitted forest is
+    kept in the work folder per input snapshot, so the error, the actual-against-predicted
+    table and the workforce page share one fit.
+    """
     raw_columns = spark.read.parquet(os.path.join(folder, "worker_days.parquet")).columns
     if "actual_productivity" not in raw_columns:
         warnings.warn("worker export has no actual_productivity column; productivity model skipped")
@@ -263,7 +269,13 @@ def productivity_model(
     data = cut_lineage(models.assemble(rows, dummy_cols + ["team", "targeted_productivity"]))
     train = data.where(~F.col("is_test"))
     test = data.where(F.col("is_test"))
-    model = models.regressor("forest", settings).setLabelCol("actual_productivity").fit(train)
+    model = kept_model(
+        spark,
+        "productivity_forest",
+        input_signature(folder, ["worker_days"]) + f"-{hash(settings) & 0xFFFFFFFF:08x}",
+        lambda: models.regressor("forest", settings).setLabelCol("actual_productivity").fit(train),
+        RandomForestRegressionModel.load,
+    )
     return models.predict(model, test), train.count()
 
 
