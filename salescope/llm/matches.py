@@ -15,6 +15,11 @@ from salescope.session import write_table
 CONTEXT_CHARS = 24
 
 
+def row_key(id_col: str, text_col: str) -> Column:
+    """A hash of id and text by which results find their row again, also where ids repeat or are null."""
+    return F.xxhash64(F.col(id_col), F.col(text_col))
+
+
 def _matches(text: Column, kind: str, pattern: str) -> Column:
     """Array of the matches of one kind, each with the gap and the text around it."""
     gaps = F.split(text, pattern, -1)
@@ -63,6 +68,13 @@ def find_matches(docs: DataFrame, patterns: dict[str, str], id_col: str, text_co
     return stored.withColumn("end", end).withColumn("start", F.col("end") - length).drop("n", "gap")
 
 
+def covered(spans: DataFrame, by: Column) -> DataFrame:
+    """Add ``covered``: whether a span lies inside another one of its row that ``by`` selects."""
+    row = Window.partitionBy("row_id").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    wider = F.max(F.when(by, F.col("end"))).over(row) >= F.col("end")
+    return spans.withColumn("covered", F.coalesce(~by & wider, F.lit(False)))
+
+
 def spans_by_row(spans: DataFrame, kinds: list[str], base_kinds: list[str], more: list[Column] | None = None) -> DataFrame:
     """Gather spans (row_id, doc_id, kind, start, end) to one line per input row.
 

@@ -74,10 +74,10 @@ def _choose_blocks(group: pd.DataFrame) -> pd.DataFrame:
 def _fill(group: pd.DataFrame) -> pd.DataFrame:
     """Documents of an open block that fit in what remains of the quota, largest first."""
     left, taken = group["remains"].iloc[0], []
-    for size in (group := group.sort_values(["size", "row_id"], ascending=[False, True]))["size"]:
+    for size in (group := group.sort_values(["size", "key"], ascending=[False, True]))["size"]:
         taken.append(size <= left)
         left -= size if size <= left else 0
-    return group.loc[taken, ["row_id", "pass"]]
+    return group.loc[taken, ["key", "pass"]]
 
 
 def shard_quotas(counts: list[int], shard: int, shards: int, seed: int) -> list[tuple[int, int]]:
@@ -101,14 +101,14 @@ def shard_quotas(counts: list[int], shard: int, shards: int, seed: int) -> list[
 
 
 def mix_sources(docs: DataFrame, targets: DataFrame, shards: int, seed: int = 17, blocks: int = BLOCKS) -> DataFrame:
-    """The mix as row_id, pass, shard and position: which rows to take, and where they go.
+    """The mix as key, pass, shard and position: which rows to take, and where they go.
 
-    ``docs`` has row_id, source and size; ``targets`` has source, source_size and target, one
-    row for each weighted source.  A row is taken once for each of its lines.  Each source
+    ``docs`` has key (unique), source and size; ``targets`` has source, source_size and target,
+    one row for each weighted source.  A row is taken once for each of its lines.  Each source
     comes within its smallest unused document of its target.  Rows of sources without a
     target, and rows of size 0, are taken as often as their source has whole passes.
     """
-    block = F.pmod(F.xxhash64("row_id", F.lit(seed)), F.lit(blocks)).cast("int")
+    block = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(blocks)).cast("int")
     asked = F.col("target") / F.greatest("source_size", F.lit(1))
     passes = F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil(asked - 1e-12).cast("int") - 1))
     quota = F.least(F.col("source_size").cast("double"), F.col("target") - F.col("pass") * F.col("source_size"))
@@ -141,6 +141,49 @@ def mix_sources(docs: DataFrame, targets: DataFrame, shards: int, seed: int = 17
         "mix-plan",
     )
     rows = dealt.join(placed, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
-    fill = rows.filter("state = 'open'").groupBy("source", "pass").applyInPandas(_fill, "row_id long, pass int")
-    taken = rows.filter("state = 'taken'").unionByName(rows.filter("state = 'open'").join(fill, ["row_id", "pass"], "left_semi").select(rows.columns))
-    return taken.select("row_id", "pass", "shard", F.xxhash64("row_id", "pass", F.lit(seed + 2)).alias("position"))
+    fill = rows.filter("state = 'open'").groupBy("source", "pass").applyInPandas(_fill, "key long, pass int")
+    taken = rows.filter("state = 'taken'").unionByName(rows.filter("state = 'open'").join(fill, ["key", "pass"], "left_semi").select(rows.columns))
+    return taken.select("key", "pass", "shard", F.xxhash64("key", "pass", F.lit(seed + 2)).alias("position"))
+
+
+def _keyed(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    """doc_id, source, size and a key by content, so that reruns draw the same whatever the partitions."""
+    text = F.col(text_col)
+    return docs.select(
+        F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(text).alias("size"),
+        F.xxhash64(F.col(id_col), F.col(source_col), text).alias("key"),
+    )
+
+
+def plan_mix(docs: DataFrame, weights: list[float], share: float, max_passes: float, shards: int, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Rows (doc_id, source, size, key), the targets of their sources and the mix of all keys.
+
+    Sources take the weights in turn, and share ``share`` times the size of all documents.
+    Rows that are equal in id, source and text share a key and are taken together.
+    """
+    rows = write_table(_keyed(docs, id_col, text_col, source_col), "mix-rows")
+    targets = write_table(target_sizes(repeating_weights(source_sizes(rows), weights), share, max_passes), "mix-targets")
+    units = rows.groupBy("key", "source").agg(F.sum("size").alias("size"))
+    return rows, targets, mix_sources(units, targets, shards)
+
+
+def mix_report(docs: DataFrame, weights: list[float], share: float, max_passes: float, shards: int, **columns: str) -> DataFrame:
+    """doc_id, size, source_size, target and taken (words the mix takes) of every row."""
+    rows, targets, mix = plan_mix(docs, weights, share, max_passes, shards, **columns)
+    times = mix.groupBy(F.col("key").alias("k")).agg(F.count(F.lit(1)).alias("times"))
+    named = targets.select(F.col("source").alias("s"), "source_size", "target")
+    joined = rows.join(times, F.col("key") == F.col("k"), "left").join(F.broadcast(named), F.col("source").eqNullSafe(F.col("s")), "left")
+    return joined.select("doc_id", "size", "source_size", "target", (F.col("size") * F.coalesce("times", F.lit(0))).alias("taken"))
+
+
+def mix_documents(docs: DataFrame, weights: list[float], share: float, max_passes: float, shards: int, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The mixed documents: each row as often as the mix takes it, with its shard.
+
+    Every shard is one partition, shuffled within itself; ``shard`` replaces a column of that name.
+    """
+    _, _, mix = plan_mix(docs, weights, share, max_passes, shards, id_col, text_col, source_col)
+    placed = mix.groupBy(F.col("key").alias("_key")).agg(F.collect_list(F.struct("shard", "position")).alias("_places"))
+    keyed = docs.drop("shard").withColumn("_k", F.xxhash64(F.col(id_col), F.col(source_col), F.col(text_col)))
+    each = keyed.join(placed, F.col("_k") == F.col("_key")).withColumn("_place", F.explode("_places"))
+    dealt = each.withColumn("shard", F.col("_place.shard")).repartition(shards, "shard").sortWithinPartitions("shard", "_place.position")
+    return dealt.drop("_k", "_key", "_places", "_place")

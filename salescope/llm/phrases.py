@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salescope.llm.matches import row_key
 from salescope.session import write_table
 
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -40,20 +41,21 @@ def phrase_windows(items: DataFrame, id_col: str = "item_id", text_col: str = "t
 
 
 def build_index(docs: DataFrame, terms: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Postings (row_id, doc_id, n_words, pos, term_id) of the whole texts, kept as a table.
+    """Postings (row_id, doc_id, row_key, n_words, pos, term_id) of the whole texts, kept as a table.
 
     ``terms`` (term, term_id) is the vocabulary that phrases use.  The last word of a row is
     always kept, with a null term_id if no phrase uses it, and a row without words has one
-    line with a null pos; so each input row is in the index.
+    line with a null pos; so each input row is in the index.  These lines alone have a row_key.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(id_col).alias("doc_id"), _words(F.col(text_col)).alias("words"))
-    tokens = rows.select("row_id", "doc_id", F.greatest(F.size("words"), F.lit(0)).alias("n_words"), F.posexplode_outer("words").alias("pos", "word"))
+    rows = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(id_col).alias("doc_id"), row_key(id_col, text_col).alias("row_key"), _words(F.col(text_col)).alias("words"))
+    tokens = rows.select("row_id", "doc_id", "row_key", F.greatest(F.size("words"), F.lit(0)).alias("n_words"), F.posexplode_outer("words").alias("pos", "word"))
+    last = F.col("pos").isNull() | (F.col("pos") == F.col("n_words") - 1)
     postings = (
         tokens.withColumn("term", _lower_ascii(F.col("word")))
         .join(terms, "term", "left")
-        .filter(F.col("term_id").isNotNull() | F.col("pos").isNull() | (F.col("pos") == F.col("n_words") - 1))
+        .filter(F.col("term_id").isNotNull() | last)
     )
-    return write_table(postings.select("row_id", "doc_id", "n_words", "pos", "term_id"), "postings")
+    return write_table(postings.select("row_id", "doc_id", F.when(last, F.col("row_key")).alias("row_key"), "n_words", "pos", "term_id"), "postings")
 
 
 def _ranked_terms(postings: DataFrame, phrases: DataFrame, terms: DataFrame) -> DataFrame:
@@ -107,8 +109,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     """Per input row, how much of it repeats passages of the test items.
 
     Columns: doc_id, n_words, n_hit (words inside any occurrence of an item's window),
-    n_items, items_sha256 (of the item ids, sorted as strings and comma-joined) and
-    contaminated.  Null and empty texts have no words.  Repeated rows keep their own lines.
+    n_items, items_sha256 (of the item ids, sorted as strings and comma-joined),
+    contaminated and row_key.  Null and empty texts have no words.  Repeated rows keep their own lines.
     """
     windows = write_table(phrase_windows(items, item_id_col, item_text_col, window), "phrase-windows")
     phrases = write_table(windows.select("terms").distinct().withColumn("phrase_id", F.monotonically_increasing_id()), "phrases")
@@ -126,10 +128,16 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     named = hits.select("row_id", "phrase_id").distinct().join(owners, "phrase_id").select("row_id", "item_id").distinct()
     named = named.groupBy("row_id").agg(F.sort_array(F.collect_list("item_id")).alias("items"))
 
-    rows = index.filter("pos is null or pos = n_words - 1").select("row_id", "doc_id", F.col("n_words").cast("long").alias("n_words"))
+    rows = index.filter("pos is null or pos = n_words - 1").select("row_id", "doc_id", "row_key", F.col("n_words").cast("long").alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     items_found = F.coalesce("items", F.array().cast("array<string>"))
     return rows.join(covered, "row_id", "left").join(named, "row_id", "left").select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items_found).cast("long").alias("n_items"),
-        F.sha2(F.array_join(items_found, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+        F.sha2(F.array_join(items_found, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"), "row_key",
     )
+
+
+def drop_contaminated(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents that repeat no passage of the test items."""
+    bad = found.filter("contaminated").select(F.col("row_key").alias("_bad")).distinct()
+    return docs.join(bad, row_key(id_col, text_col) == F.col("_bad"), "left_anti")

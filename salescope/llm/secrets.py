@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.llm.matches import find_matches, redact, spans_by_row
+from salescope.llm.matches import covered, find_matches, redact, spans_by_row
 from salescope.session import write_table
 
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -64,12 +64,10 @@ def secrets_by_document(found: DataFrame) -> DataFrame:
 
     A bare value inside another span is the same secret and is left out of ``spans``.
     """
-    spans = found.withColumn("place", F.when(F.col("kind") == "bare", 1).otherwise(0))
-    covered = spans.filter("place = 0").select(F.col("row_id").alias("r"), F.col("start").alias("s"), F.col("end").alias("e"))
-    bare = spans.filter("place = 1").join(covered, (F.col("row_id") == F.col("r")) & (F.col("start") < F.col("e")) & (F.col("end") > F.col("s")), "left_anti")
+    inside = covered(found, F.col("kind") != "bare")
+    spans = inside.select([F.when(~F.col("covered"), F.col(c)).alias(c) if c in {"kind", "verdict"} else F.col(c) for c in found.columns])
     counts = [F.count(F.when(F.col("verdict") == v, 1)).alias(f"n_{v}") for v in ("live", "example")]
-    rows = spans.withColumn("kind", F.when(F.col("place") == 0, F.col("kind"))).withColumn("verdict", F.when(F.col("place") == 0, F.col("verdict")))
-    return spans_by_row(rows.unionByName(bare), list(PATTERNS), BASE_KINDS, counts)
+    return spans_by_row(spans, list(PATTERNS), BASE_KINDS, counts)
 
 
 def redact_live_secrets(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: str = "text", mark: str = "[SECRET]") -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.llm.components import connected_components
+from salescope.llm.matches import row_key
 from salescope.session import write_table
 
 BITS = 64
@@ -45,17 +46,19 @@ def fingerprint(text: bytes, shingle_words: int, seed: int) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, seed: int) -> DataFrame:
-    """doc_id and fingerprint (a signed 64-bit number) of every row; a null text counts as empty."""
+    """doc_id, row_key and fingerprint (a signed 64-bit number) of every row.
+
+    A null text counts as empty.  ``row_key`` is a hash of id and text that finds the row again.
+    """
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             made = [fingerprint(t or b"", shingle_words, seed) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": np.array(made, dtype=np.uint64).view(np.int64)})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "row_key": batch["row_key"], "fingerprint": np.array(made, dtype=np.uint64).view(np.int64)})
 
     id_type = docs.select(id_col).schema[0].dataType.simpleString()
-    return docs.select(F.col(id_col).cast("string").alias("doc_id"), F.col(text_col).cast("binary").alias("text")).mapInPandas(
-        each, "doc_id string, fingerprint long"
-    ).withColumn("doc_id", F.col("doc_id").cast(id_type))
+    rows = docs.select(F.col(id_col).cast("string").alias("doc_id"), row_key(id_col, text_col).alias("row_key"), F.col(text_col).cast("binary").alias("text"))
+    return rows.mapInPandas(each, "doc_id string, row_key long, fingerprint long").withColumn("doc_id", F.col("doc_id").cast(id_type))
 
 
 def _bit_blocks(n_blocks: int) -> list[tuple[int, int]]:
@@ -192,32 +195,29 @@ def fingerprint_links(distinct: DataFrame, max_bits: int, task_size: int = 1 <<
 
 
 def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4, max_bits: int = 4, seed: int = 42) -> DataFrame:
-    """doc_id, fingerprint (16 hex digits) and component_id of every row.
+    """doc_id, fingerprint (16 hex digits), component_id, row_key and named_by of every row.
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are linked; the
     component is named by the smallest doc_id that links lead to, the own one included.
-    Texts without words (null and empty ones too) have fingerprint 0 and are linked like any
-    other.  Repeated rows keep their own lines.  A row without an id is in its component but
-    never names it, unless all ids there are null.
+    ``named_by`` is the row_key of the row with that id.  Texts without words (null and empty
+    ones too) have fingerprint 0 and are linked like any other.  Repeated rows keep their own
+    lines.  Rows without an id name a component only where all its ids are null.
     """
     made = write_table(fingerprints(docs, id_col, text_col, shingle_words, seed), "fingerprints")
-    distinct = write_table(made.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("component_id"), F.col("row_key").alias("named_by"))
+    distinct = write_table(made.groupBy("fingerprint").agg(F.min(first).alias("first")), "distinct-fingerprints")
     links = fingerprint_links(distinct.select("fingerprint"), max_bits)
     groups = connected_components(links)
     named = distinct.join(groups, F.col("fingerprint") == F.col("node"), "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    roots = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = write_table(named.join(roots, "root").select(F.col("fingerprint").alias("f"), "component_id"), "fingerprint-components")
+    roots = named.groupBy("root").agg(F.min("first").alias("lowest"))
+    named = write_table(named.join(roots, "root").select(F.col("fingerprint").alias("f"), "lowest.component_id", "lowest.named_by"), "fingerprint-components")
     return made.join(named, F.col("fingerprint") == F.col("f")).select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id", "row_key", "named_by"
     )
 
 
-def keep_one_per_group(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The documents that name their component: one of each group of near copies.
-
-    Repeated rows of one id count once.  Documents without an id can't be told apart, so they
-    all stay.
-    """
-    dropped = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    kept = docs.join(dropped, docs[id_col] == F.col("_dropped"), "left_anti")
-    return kept
+def keep_one_per_group(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The document that names each group of ``simhash_groups``; of repeated rows, one."""
+    namers = groups.filter("row_key = named_by").select(F.col("named_by").alias("_namer")).distinct()
+    once = docs.withColumn("_row_key", row_key(id_col, text_col)).dropDuplicates(["_row_key"])
+    return once.join(namers, F.col("_row_key") == F.col("_namer"), "left_semi").drop("_row_key")
