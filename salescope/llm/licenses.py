@@ -10,19 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Short notices by SPDX identifier.
+#: Notices by SPDX identifier.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License. Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted under the BSD 3-Clause License",
-    "GPL-2.0": "This program is licensed under the GNU General Public License, version 2",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "LGPL-3.0": "This library is licensed under the GNU Lesser General Public License, version 3",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0. Creative Commons Attribution 4.0 International License",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0. Creative Commons Attribution-ShareAlike 4.0 International License",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0. Creative Commons Attribution-NonCommercial 4.0 International License",
-    "CC0-1.0": "Dedicated to the public domain under CC0 1.0 Universal",
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
+    "MIT": ["Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
+    "BSD-3-Clause": ["Released under the BSD 3-Clause License", "Redistribution and use in source and binary forms, with or without modification, are permitted"],
+    "GPL-2.0": ["This program is licensed under the GNU General Public License, version 2"],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3"],
+    "LGPL-3.0": ["This library is licensed under the GNU Lesser General Public License, version 3"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC0-1.0": ["Dedicated to the public domain under CC0 1.0 Universal"],
 }
 NOTICE = r"(?i)[^\n]*(?:licen[sc]e|copyright|spdx-|public domain|permission is hereby)[^\n]*"
 TERM = r"[a-z0-9]+(?:\.[0-9]+)*"
@@ -33,7 +33,7 @@ def _terms(text):
     return F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0))
 
 
-def match_notices(files: DataFrame, id_col: str, text_col: str, templates: dict[str, str] = TEMPLATES, least: float = 0.6) -> DataFrame:
+def match_notices(files: DataFrame, id_col: str, text_col: str, templates: dict[str, list[str]] = TEMPLATES, least: float = 0.6) -> DataFrame:
     """The best template of every file: id, license and similarity, from its whole text.
 
     Every line that speaks of a license is a notice of its own.  Term weights come from the
@@ -41,12 +41,13 @@ def match_notices(files: DataFrame, id_col: str, text_col: str, templates: dict[
     scores go to the first identifier.  Files below ``least`` are not in the result.
     """
     spark = files.sparkSession
-    known = spark.createDataFrame(sorted(templates.items()), "license string, notice string")
-    tf = known.select("license", F.explode(_terms("notice")).alias("term")).groupBy("license", "term").count()
-    spread = tf.groupBy("term").agg((F.log(F.lit(1.0 + len(templates)) / (1 + F.count(F.lit(1)))) + 1).alias("idf"))
+    known = spark.createDataFrame([(k, n) for k, notices in sorted(templates.items()) for n in notices], "license string, template string")
+    total = sum(map(len, templates.values()))
+    tf = known.select("license", "template", F.explode(_terms("template")).alias("term")).groupBy("license", "template", "term").count()
+    spread = tf.groupBy("term").agg((F.log(F.lit(1.0 + total) / (1 + F.count(F.lit(1)))) + 1).alias("idf"))
     weights = tf.join(spread, "term").withColumn("weight", F.col("count") * F.col("idf"))
-    norms = weights.groupBy("license").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    weights = weights.join(norms, "license").select("license", "term", (F.col("weight") / F.col("norm")).alias("unit"))
+    norms = weights.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    weights = weights.join(norms, "template").select("license", "template", "term", (F.col("weight") / F.col("norm")).alias("unit"))
 
     text = F.col(text_col)
     notices = (
@@ -55,16 +56,16 @@ def match_notices(files: DataFrame, id_col: str, text_col: str, templates: dict[
         .select("id", F.xxhash64("notice").alias("line"), F.explode(_terms("notice")).alias("term"))
         .groupBy("id", "line", "term").count()
     )
-    rarest = F.lit(1.0 + len(templates))
+    rarest = F.lit(1.0 + total)
     weighed = notices.join(F.broadcast(spread), "term", "left").withColumn("weight", F.col("count") * F.coalesce("idf", F.log(rarest) + 1))
     lengths = weighed.groupBy("id", "line").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    dots = weighed.join(F.broadcast(weights), "term").groupBy("id", "line", "license").agg(F.sum(F.col("weight") * F.col("unit")).alias("dot"))
+    dots = weighed.join(F.broadcast(weights), "term").groupBy("id", "line", "license", "template").agg(F.sum(F.col("weight") * F.col("unit")).alias("dot"))
     scored = dots.join(lengths, ["id", "line"]).select("id", "license", (F.col("dot") / F.col("norm")).alias("similarity")).filter(F.col("similarity") >= least)
     best = scored.groupBy("id").agg(F.min(F.struct((-F.col("similarity")).alias("s"), "license")).alias("b"))
     return best.select("id", F.col("b.license").alias("license"), (-F.col("b.s")).alias("similarity"))
 
 
-def scan_licenses(files: DataFrame, id_col: str = "doc_id", path_col: str = "path", text_col: str = "text", templates: dict[str, str] = TEMPLATES) -> DataFrame:
+def scan_licenses(files: DataFrame, id_col: str = "doc_id", path_col: str = "path", text_col: str = "text", templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:
     """id, path, license, similarity and licensed_by of every file.
 
     ``licensed_by`` is ``notice`` when the file itself holds one, else the path of the license
