@@ -99,7 +99,8 @@ def phrase_matches(index: DataFrame, phrases: DataFrame, terms: DataFrame, slop:
     second_postings = postings.join(second.select("term_id").distinct(), "term_id", "left_semi")
     likely = places(first, second).join(second_postings, ["row_id", "pos", "term_id"]).select(key).distinct()
     likely = write_table(likely.unionByName(first.filter("length = 1").distinct()), "phrase-candidates")
-    near = postings.join(likely.filter("length > 2").select("row_id").distinct(), "row_id", "left_semi")
+    # Matching rows grow with the corpus, so they are never broadcast.
+    near = postings.join(likely.filter("length > 2").select("row_id").distinct().hint("merge"), "row_id", "left_semi")
     others = places(likely.filter("length > 2"), ranked.filter("rarity > 2")).join(near, ["row_id", "pos", "term_id"])
     whole = others.groupBy(key).agg(F.countDistinct("offset").alias("placed")).filter("placed = length - 2").select(key)
     return whole.unionByName(likely.filter("length <= 2"))
