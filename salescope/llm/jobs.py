@@ -63,7 +63,7 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> dict:
     """A model from four fifths of the labels; the rest stays to test it with."""
-    return toxicity.fit_toxicity(docs.join(labels.select("doc_id", "toxic").filter(~held_out(F.col("doc_id"))), "doc_id"))
+    return toxicity.fit_toxicity(docs, labels.filter(~held_out(F.col("doc_id"))))
 
 
 def held_out(doc_id: Column) -> Column:

@@ -183,14 +183,20 @@ def _over_texts(rows: DataFrame, each, schema: str) -> DataFrame:
     return rows.mapInPandas(batches, schema)
 
 
-def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", max_rows: int = 20_000) -> dict:
-    """Learn the lexicon and the weights from at most ``max_rows`` labelled rows.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_rows: int = 20_000) -> dict:
+    """Learn the lexicon and the weights from the texts of about ``max_rows`` labels.
 
-    The rows are those with the smallest text hashes.  Near copies among them count once.
-    Rows with a null text or label take no part.  Without both labels the model scores 0.
+    A hash of the id draws the labels, so only their texts leave the corpus.  Near copies among
+    them count once.  Rows with a null text, id or label take no part.  Without both labels the
+    model scores 0.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).filter("text is not null and toxic is not null")
-    sample = write_table(rows.orderBy(F.xxhash64("text"), "toxic").limit(max_rows).repartition(12), "toxicity-sample")
+    known = labels.filter(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("toxic"))
+    share = min(1.0, max_rows / max(1, known.count()))
+    drawn = known.filter(F.pmod(F.xxhash64("_id"), F.lit(1 << 30)) < int(share * (1 << 30))).distinct()
+    # Bounded by max_rows, so every task can hold the drawn labels.
+    texts = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("text")).filter("text is not null")
+    texts = texts.join(F.broadcast(drawn), F.col("_doc") == F.col("_id")).select("text", "toxic")
+    sample = write_table(texts.repartition(12), "toxicity-sample")
     keyed = _over_texts(sample, lambda b: b.assign(key=[_copy_key(t) for t in b["text"]]), "text string, toxic int, key long")
     sample = write_table(keyed.groupBy("key", "toxic").agg(F.min("text").alias("text")), "toxicity-training")
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
