@@ -108,8 +108,9 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """One line per span of personal data: row_id, doc_id, text_key, kind, start, end, p.
 
     ``p`` is the trees' probability, and 1 for strict formats.  An added span that lies inside
-    a strict one is left out.  Null texts count as empty.  A row without personal data has one
-    line with a null kind, so every input row can be found in the result.
+    a strict one is left out.  Null texts count as empty.  Candidates that
+    were turned down, and rows without any, have a line with a null kind, so every input row
+    can be found in the result.
     """
     found = find_matches(docs, PATTERNS, id_col, text_col).withColumn("strict", F.coalesce(_passes(F.col("kind"), F.col("match")), F.lit(False)))
     found = write_table(covered(found, F.col("strict")), "personal-candidates")

@@ -32,8 +32,8 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     owners hold or that has fewer than ``min_distinct_chars`` different characters, else
     ``live``.  Kind ``bare`` marks values without a key word or known format that some other
     place in the corpus assigns to one.  A null text counts as empty, a null repository or
-    owner as one more repository or owner.  A row without secrets has one line with a null
-    kind, so every input row can be found in the result.
+    owner as one more repository or owner.  Matches that are no secret, and rows
+    without any, have a line with a null kind, so every input row can be found in the result.
     """
     found = find_matches(docs, PATTERNS, id_col, text_col, {"repository": F.col(repository_col).cast("string"), "owner": F.col(owner_col).cast("string")})
     assigned = F.regexp_extract("match", ASSIGN, 2)

@@ -178,7 +178,9 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-2, steps: in
 def _over_texts(rows: DataFrame, each, schema: str) -> DataFrame:
     def batches(source: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in source:
-            yield each(batch)
+            made = each(batch)
+            if len(made):
+                yield made
 
     return rows.mapInPandas(batches, schema)
 
@@ -207,7 +209,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
             for text, toxic in zip(batch["text"], batch["toxic"]):
                 seen[int(toxic > 0)].update(_stems(text))
         stems = list({**seen[0], **seen[1]})
-        yield pd.DataFrame({"stem": stems, "toxic": [seen[1][s] for s in stems], "clean": [seen[0][s] for s in stems]})
+        if stems:
+            yield pd.DataFrame({"stem": stems, "toxic": [seen[1][s] for s in stems], "clean": [seen[0][s] for s in stems]})
 
     counts = sample.select("text", "toxic").mapInPandas(count, "stem string, toxic long, clean long").groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     # Bounded by the sample: stems with more toxic than clean texts, at least three of them.
