@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salescope.session import write_table
+
 #: Notices by SPDX identifier.
 TEMPLATES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
@@ -24,7 +26,7 @@ TEMPLATES = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC0-1.0": ["Dedicated to the public domain under CC0 1.0 Universal"],
 }
-NOTICE = r"(?i)[^\n]*(?:licen[sc]e|copyright|spdx-|public domain|permission is hereby)[^\n]*"
+NOTICE = r"(?imd)^[^\n]*?(?:licen[sc]e|copyright|spdx-|public domain|permission is hereby)[^\n]*"
 TERM = r"[a-z0-9]+(?:\.[0-9]+)*"
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|notice|unlicense)([.-][^/]*)?$"
 
@@ -50,11 +52,12 @@ def match_notices(files: DataFrame, id_col: str, text_col: str, templates: dict[
     weights = weights.join(norms, "template").select("license", "template", "term", (F.col("weight") / F.col("norm")).alias("unit"))
 
     text = F.col(text_col)
-    notices = (
+    notices = write_table(
         files.filter(text.rlike(NOTICE))
         .select(F.col(id_col).alias("id"), F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(NOTICE), F.lit(0)))).alias("notice"))
         .select("id", F.xxhash64("notice").alias("line"), F.explode(_terms("notice")).alias("term"))
-        .groupBy("id", "line", "term").count()
+        .groupBy("id", "line", "term").count(),
+        "license-notices",
     )
     rarest = F.lit(1.0 + total)
     weighed = notices.join(F.broadcast(spread), "term", "left").withColumn("weight", F.col("count") * F.coalesce("idf", F.log(rarest) + 1))
@@ -73,7 +76,7 @@ def scan_licenses(files: DataFrame, id_col: str = "doc_id", path_col: str = "pat
     license.  A null path has no ancestors; a null text has no notice.
     """
     found = match_notices(files, id_col, text_col, templates)
-    named = files.select(F.col(id_col).alias("id"), F.col(path_col).alias("path")).join(found, "id", "left")
+    named = write_table(files.select(F.col(id_col).alias("id"), F.col(path_col).alias("path")).join(found, "id", "left"), "noticed-licenses")
     split = F.split("path", "/")
     folder = F.array_join(F.slice(split, 1, F.greatest(F.size(split) - 1, F.lit(0))), "/")
     holders = named.filter(F.element_at(split, -1).rlike(LICENSE_FILE) & F.col("license").isNotNull())
