@@ -161,7 +161,7 @@ def segment_summary(metrics: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def approx_customers_per_category_month(fact: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def approx_customers_per_category_month(fact: DataFrame, lg_config_k: int = 15) -> DataFrame:
     """Estimated distinct buyers per category and calendar month, with exact line counts.
 
     HLL sketches (``hll_sketch_agg``) merge map-side and stay a few kilobytes per group

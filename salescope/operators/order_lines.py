@@ -8,7 +8,7 @@ without a product are all kept, as they cannot be matched to a correction.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.operators.joins import bounded_broadcast
@@ -32,21 +32,13 @@ _MICROS_PER_DAY = 86_400_000_000
 def current_order_lines(orders: DataFrame) -> DataFrame:
     """Distinct order rows with later corrections applied (the upserted Orders sheet).
 
-    Plan: ``dropDuplicates`` collapses repeated file rows map-side; the latest
-    ``loaded_at`` per line key is a partial aggregate over narrow rows; the two meet in
-    a null-safe equi-join, which AQE may split if one line key is hot.
+    The rows are dealt once by order, which has few lines, so repeats and versions of a
+    line meet without a second exchange.
     """
-    distinct = orders.select(*ORDER_COLUMNS).dropDuplicates()
-    latest = (
-        distinct.where(F.col("product_id").isNotNull())
-        .groupBy(*LINE_KEY)
-        .agg(F.max("loaded_at").alias("_latest"))
-        .select(*[F.col(k).alias(f"_k_{k}") for k in LINE_KEY], "_latest")
-    )
-    cond = [distinct[k].eqNullSafe(latest[f"_k_{k}"]) for k in LINE_KEY]
-    joined = distinct.join(latest, on=cond, how="left")
+    distinct = orders.select(*ORDER_COLUMNS).repartition("order_id_number").dropDuplicates()
+    latest = F.max("loaded_at").over(Window.partitionBy(*LINE_KEY))
     keep = F.col("product_id").isNull() | (F.col("loaded_at") == F.col("_latest"))
-    return joined.where(keep).select(*ORDER_COLUMNS)
+    return distinct.withColumn("_latest", latest).where(keep).select(*ORDER_COLUMNS)
 
 
 def lateness_micros() -> Column:

@@ -43,6 +43,21 @@ def clean_worker_records(workers: DataFrame) -> DataFrame:
     ).select(*CLEAN_COLUMNS)
 
 
+def dropped_worker_records(workers: DataFrame) -> DataFrame:
+    """Records that ``clean_worker_records`` drops, with the first reason that applies."""
+    missing = {
+        "null_team": F.col("team").isNull(),
+        "null_department": F.col("department").isNull(),
+        "unknown_department": department_code(F.col("department")).isNull(),
+        "null_day": F.col("day").isNull(),
+        "unknown_day": day_code(F.col("day")).isNull(),
+        "null_target": nan_to_null(F.col("targeted_productivity")).isNull(),
+        "null_actual": nan_to_null(F.col("actual_productivity")).isNull(),
+    }
+    reason = F.coalesce(*[F.when(applies, F.lit(name)) for name, applies in missing.items()])
+    return workers.select("record_id", "department", "day", reason.alias("reason")).where("reason is not null")
+
+
 def distinct_departments(workers: DataFrame) -> DataFrame:
     """Department values after lower-casing and stripping; null is one value."""
     return workers.select(clean_department(F.col("department")).alias("department")).distinct()

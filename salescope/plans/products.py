@@ -50,20 +50,31 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _sales_regression(spark: SparkSession, folder: str):
+    cols = ["AvgSales", "TotalQuantity", "OrderCount"]
+    rows = features.standardize(_metrics(spark, folder).dropna(how="any"), cols)
+    return compare_regressors(_split(rows, 0.4), cols, ["TotalSales"], names=("linear",), percentage=True)
+
+
 def product_sales_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Least squares of product-month sales on scaled mean sales, units and line count.
 
     Scored on a 40% hash hold-out with seven error measures.  Sales = mean x count, so the
     fit is near perfect by construction.
     """
-    cols = ["AvgSales", "TotalQuantity", "OrderCount"]
-    rows = features.standardize(_metrics(spark, folder).dropna(how="any"), cols)
-    cmp = compare_regressors(_split(rows, 0.4), cols, ["TotalSales"], names=("linear",), percentage=True)
-    return cmp.scores.select(
+    return _sales_regression(spark, folder).scores.select(
         "n_train", "n_test", "mae", "mse", "rmse", "r2", "mape", "mpe", "rmspe", "zero_actuals"
     )
 
 
+def actual_vs_predicted_product_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Actual against predicted total sales for every test row of the product sales regression."""
+    fit = _sales_regression(spark, folder)
+    return models.predict(fit.models["linear", "TotalSales"], fit.test).select(
+        "product_id", "category_id", "order_month", F.col("TotalSales").alias("actual"), F.col("prediction").alias("predicted")
+    )
+
+
 OUTLOOK_SALES_FEATURES = ["category_id", "OrderCount", "TotalQuantity", "AvgSales"]
 OUTLOOK_QUANTITY_FEATURES = ["category_id", "OrderCount", "AvgSales"]
 

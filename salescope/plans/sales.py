@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salescope.operators import aggregates as agg
 from salescope.operators import features, joins, order_lines, profile, sampling
-from salescope.session import write_table
-from salescope.sources.tables import SalesTables
+from salescope.session import work_path, write_table
+from salescope.sources.order_sheets import TYPED_COLUMNS, land_order_sheets
+from salescope.sources.tables import SalesTables, read_order_text
 
 
 def _lines(t: SalesTables) -> DataFrame:
@@ -31,18 +32,19 @@ def product_metrics_of(t: SalesTables) -> DataFrame:
     return agg.product_month_metrics(fact_of(t))
 
 
-def current_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+def current_order_lines(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """Order lines with exact repeats dropped and later corrections applied.
 
-    The landed rows are merged into a bucketed order-lines table in the work folder
-    (the same upsert the streaming job applies per micro-batch), which is returned.
+    With ``table_path`` the landed rows are merged into the order-lines table there, which a
+    stream may feed too, and the whole table's current lines come back.
     """
-    from salescope.session import work_path
+    orders = SalesTables.read(spark, folder).orders
+    if table_path is None:
+        return order_lines.current_order_lines(orders)
     from salescope.streaming.order_lines import OrderLinesSink, read_order_lines
 
-    sink = OrderLinesSink(work_path(spark, "order_lines"))
-    sink.merge(SalesTables.read(spark, folder).orders)
-    return read_order_lines(spark, sink.table_path)
+    OrderLinesSink(table_path).merge(orders)
+    return read_order_lines(spark, table_path)
 
 
 def late_order_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,25 +231,22 @@ def product_one_hot(spark: SparkSession, folder: str, category_id: float = 1.4)
     return features.product_one_hot(product_metrics_of(SalesTables.read(spark, folder)), category_id)
 
 
-def _land_sheets(spark: SparkSession, folder: str) -> tuple[str, str]:
-    from salescope.session import work_path
-    from salescope.sources.order_sheets import land_order_sheets
-    from salescope.sources.tables import read_order_text
+def _land_sheets(spark: SparkSession, folder: str, landed_path: str | None) -> str:
+    root = landed_path or work_path(spark, "order_sheets")
+    land_order_sheets(read_order_text(spark, folder), f"{root}/lines", f"{root}/quarantine")
+    return root
 
-    table, quarantine = work_path(spark, "order_lines"), work_path(spark, "order_quarantine")
-    land_order_sheets(read_order_text(spark, folder), table, quarantine)
-    return table, quarantine
 
+def ingest_order_sheets(spark: SparkSession, folder: str, landed_path: str | None = None) -> DataFrame:
+    """Land text Orders-sheet rows as typed order lines; returns the landed table.
 
-def ingest_order_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    """Land text Orders-sheet rows as typed order lines; returns the landed table."""
-    from salescope.sources.order_sheets import TYPED_COLUMNS
-
-    table, _ = _land_sheets(spark, folder)
-    return spark.read.parquet(table).select(*TYPED_COLUMNS)
+    ``landed_path`` names the tables to add to; rows that they hold already are skipped.
+    """
+    root = _land_sheets(spark, folder, landed_path)
+    return spark.read.parquet(f"{root}/lines").select(*TYPED_COLUMNS)
 
 
-def order_sheet_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def order_sheet_rejects(spark: SparkSession, folder: str, landed_path: str | None = None) -> DataFrame:
     """The quarantined sheet rows with the first failing column and its raw cell."""
-    _, quarantine = _land_sheets(spark, folder)
-    return spark.read.parquet(quarantine).select("file_name", "row_num", "reason", "raw_value")
+    root = _land_sheets(spark, folder, landed_path)
+    return spark.read.parquet(f"{root}/quarantine").select("file_name", "row_num", "reason", "raw_value")

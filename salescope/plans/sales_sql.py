@@ -106,6 +106,9 @@ monthly AS (
   FROM grid g LEFT JOIN actual a ON g.category_id = a.category_id AND g.m = a.m)"""
 )
 
+#: Shared steps for reference SQL kept beside other jobs.
+ORDER_STEPS, FACT_STEPS, PRODUCT_ORDER_STEPS = _CURRENT, _FACT, _PRODUCT_ORDERS
+
 CURRENT_ORDER_LINES_SQL = "WITH" + _CURRENT + "\nSELECT * FROM lines"
 
 LATE_ORDER_LINES_SQL = """

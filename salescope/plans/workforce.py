@@ -31,6 +31,11 @@ def clean_worker_records(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(clean_records_of(spark, folder), "worker_records")
 
 
+def dropped_worker_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Worker records that cleaning drops, each with its reason."""
+    return wf.dropped_worker_records(read_workers(spark, folder))
+
+
 def distinct_departments(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned department values."""
     return wf.distinct_departments(read_workers(spark, folder))

@@ -11,7 +11,9 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -65,6 +67,16 @@ def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
     return spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
 
 
+def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The Parquet table at ``path``, in any store that Spark reads, or None before its first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def input_signature(folder: str, tables: list[str]) -> str:
     """Hex digest of the size and modification time of ``tables`` in ``folder``."""
     import hashlib

@@ -9,12 +9,11 @@ order-lines table (by file and sheet row) are not added again.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.functions.cleaning import strip_whitespace
+from salescope.session import read_if_written
 
 TEXT_CELLS = ["order_id_number", "customer_id", "product_id", "order_date", "sales", "quantity"]
 ROW_KEY = ["file_name", "row_num"]
@@ -106,13 +105,6 @@ def rejected_order_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*ROW_KEY, "reason", "raw_value")
 
 
-def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    """The table at ``path`` if it has been written, else None."""
-    if os.path.isdir(path) and any(n.endswith(".parquet") for n in os.listdir(path)):
-        return spark.read.schema(schema).parquet(path)
-    return None
-
-
 def land_order_sheets(text: DataFrame, table_path: str, quarantine_path: str) -> tuple[int, int]:
     """Append new valid rows to the order-lines table and new rejects to the quarantine.
 
@@ -125,7 +117,7 @@ def land_order_sheets(text: DataFrame, table_path: str, quarantine_path: str) ->
     rejects = rejected_order_rows(parsed)
     added = []
     for df, path in ((valid, table_path), (rejects, quarantine_path)):
-        old = _existing(spark, path, df.schema)
+        old = read_if_written(spark, path, df.schema)
         new = df if old is None else df.join(old.select(*ROW_KEY), ROW_KEY, "left_anti")
         before = 0 if old is None else old.count()
         new.write.mode("append").parquet(path)

@@ -1,127 +1,44 @@
-"""Streaming upsert of landed order rows into a bucketed order-lines table.
-
-Each micro-batch is merged into the table with ``foreachBatch``:
-
-1. the batch rows get a bucket from a hash of the line key, so every version of a line
-   lands in the same bucket;
-2. only the buckets the batch touches are read back, unioned with the batch, and
-   reduced to their current lines (repeats once, the latest ``loaded_at`` per line);
-3. those buckets are rewritten with dynamic partition overwrite, and so are the same
-   buckets of the derived tables (per-bucket partial sums), recomputed from the merged
-   rows.
-
-The merge is a pure function of (table, batch): applying a batch twice, in any order
-or grouping, gives the same table.  A restarted stream replays at most its last batch
-from the checkpoint, which therefore neither loses nor double counts rows, and a late
-or older row is simply outvoted by the newer version already stored.  Cost per batch is
-proportional to the touched buckets, so ``buckets`` should be large enough that one
-batch touches a small share of them.
+"""Order lines kept current from a stream of landed rows.
+
+Every micro-batch is written to a folder of its own inside the table, named after the writer
+and the batch.  A replayed batch replaces its own folder, so a stop at any point neither loses
+nor repeats rows.  Which version of a line counts is settled when the table is read: repeats
+once, and the latest ``loaded_at`` per line.  A batch therefore costs no more than its own
+rows; ``compact`` rewrites a table that has gathered many batches.
 """
 
 from __future__ import annotations
 
-import os
-from dataclasses import dataclass, field
+import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from salescope.operators.joins import sales_fact
-from salescope.operators.order_lines import LINE_KEY, ORDER_COLUMNS, current_order_lines
-from salescope.session import cut_lineage
+from salescope.operators.order_lines import ORDER_COLUMNS, current_order_lines
 from salescope.sources.tables import ORDER_SCHEMA
 
-DEFAULT_BUCKETS = 64
-STORED_SCHEMA = T.StructType(ORDER_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
-
-
-def line_bucket(buckets: int):
-    """Bucket of a row, from a hash of its line key (nulls hash consistently)."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in LINE_KEY]), F.lit(buckets)).cast("int")
-
-
-def _has_data(path: str) -> bool:
-    return os.path.isdir(path) and any(n.startswith("bucket=") for n in os.listdir(path))
-
-
-def _overwrite_buckets(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-
-
-def customer_partials(lines: DataFrame) -> DataFrame:
-    """Per (bucket, customer): sales, current lines and latest landing."""
-    return (
-        lines.where(F.col("customer_id").isNotNull())
-        .groupBy("bucket", "customer_id")
-        .agg(
-            F.coalesce(F.sum("sales"), F.lit(0.0)).alias("sales"),
-            F.count(F.lit(1)).alias("lines"),
-            F.max("loaded_at").alias("last_loaded_at"),
-        )
-    )
-
-
-@dataclass
-class DailyCategoryPartials:
-    """Per (bucket, day, category) sums of current lines that match all three sheets."""
-
-    customers: DataFrame
-    products: DataFrame
-    categories: DataFrame
-    buckets: int = DEFAULT_BUCKETS
-
-    def __call__(self, lines: DataFrame) -> DataFrame:
-        fact = sales_fact(lines.drop("bucket"), self.customers, self.products, self.categories)
-        keyed = fact.withColumn("bucket", line_bucket(self.buckets))
-        return (
-            keyed.where(F.col("order_date").isNotNull())
-            .groupBy("bucket", F.to_date("order_date").alias("order_day"), "category_id")
-            .agg(
-                F.coalesce(F.sum("sales"), F.lit(0.0)).alias("sales"),
-                F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity"),
-                F.count(F.lit(1)).alias("lines"),
-            )
-        )
-
 
 @dataclass
 class OrderLinesSink:
-    """``foreachBatch`` target: upserts a batch into the table and its derived tables."""
+    """``foreachBatch`` target that adds batches to the table at ``table_path``.
+
+    Streams that share a table need different ``writer`` names.
+    """
 
     table_path: str
-    buckets: int = DEFAULT_BUCKETS
-    derived: dict = field(default_factory=dict)
-
-    def merge(self, batch: DataFrame) -> None:
-        spark = batch.sparkSession
-        rows = batch.select(*ORDER_COLUMNS).withColumn("bucket", line_bucket(self.buckets))
-        touched = [r[0] for r in rows.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        combined = rows
-        if _has_data(self.table_path):
-            stored = (
-                spark.read.schema(STORED_SCHEMA)
-                .parquet(self.table_path)
-                .where(F.col("bucket").isin(touched))
-                .select(*ORDER_COLUMNS, "bucket")
-            )
-            combined = stored.unionByName(rows)
-        merged = cut_lineage(
-            current_order_lines(combined).withColumn("bucket", line_bucket(self.buckets))
-        )
-        _overwrite_buckets(merged, self.table_path)
-        for path, build in self.derived.items():
-            _overwrite_buckets(build(merged), path)
+    writer: str = "stream"
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        self.merge(batch)
+        self._write(batch, f"{self.writer}-{epoch_id}")
+
+    def merge(self, rows: DataFrame) -> None:
+        """Add rows outside a stream."""
+        self._write(rows, f"merge-{uuid.uuid4().hex}")
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        rows.select(*ORDER_COLUMNS).write.mode("overwrite").parquet(f"{self.table_path}/batch={name}")
 
 
 def run_order_stream(
@@ -154,30 +71,38 @@ def run_order_stream(
 
 def read_order_lines(spark: SparkSession, table_path: str) -> DataFrame:
     """The current order lines held by the table."""
-    return spark.read.parquet(table_path).select(*ORDER_COLUMNS)
+    return current_order_lines(spark.read.schema(ORDER_SCHEMA).parquet(table_path))
+
+
+def compact(spark: SparkSession, table_path: str, new_path: str) -> OrderLinesSink:
+    """Write the current lines as one batch of a new table, which later batches can go to."""
+    sink = OrderLinesSink(new_path)
+    sink.merge(read_order_lines(spark, table_path))
+    return sink
 
 
-def read_customer_totals(spark: SparkSession, path: str) -> DataFrame:
-    """Running sales, current lines and latest landing per customer."""
+def customer_totals(lines: DataFrame) -> DataFrame:
+    """Sales, current lines and latest landing per customer."""
     return (
-        spark.read.parquet(path)
+        lines.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
-            F.sum("sales").alias("sales"),
-            F.sum("lines").cast("long").alias("lines"),
-            F.max("last_loaded_at").alias("last_loaded_at"),
+            F.coalesce(F.sum("sales"), F.lit(0.0)).alias("sales"),
+            F.count(F.lit(1)).alias("lines"),
+            F.max("loaded_at").alias("last_loaded_at"),
         )
     )
 
 
-def read_daily_category_sales(spark: SparkSession, path: str) -> DataFrame:
-    """Daily sales, units and lines per category."""
+def daily_category_sales(lines: DataFrame, customers: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Daily sales, units and lines per category, over lines that match all three sheets."""
     return (
-        spark.read.parquet(path)
-        .groupBy("order_day", "category_id")
+        sales_fact(lines, customers, products, categories)
+        .where(F.col("order_date").isNotNull())
+        .groupBy(F.to_date("order_date").alias("order_day"), "category_id")
         .agg(
-            F.sum("sales").alias("sales"),
-            F.sum("quantity").cast("long").alias("quantity"),
-            F.sum("lines").cast("long").alias("lines"),
+            F.coalesce(F.sum("sales"), F.lit(0.0)).alias("sales"),
+            F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity"),
+            F.count(F.lit(1)).alias("lines"),
         )
     )

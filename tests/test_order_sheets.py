@@ -19,8 +19,9 @@ def test_ingest_matches_sql(spark, request, which):
     check_against_sql(sales.order_sheet_rejects(spark, folder), sales_sql.ORDER_SHEET_REJECTS_SQL, folder)
 
 
-def test_landing_twice_adds_nothing(spark, odd_dir):
-    scratch = tempfile.mkdtemp(prefix="landing-")
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_landing_twice_adds_nothing(spark, odd_dir, scheme):
+    scratch = scheme + tempfile.mkdtemp(prefix="landing-")
     text = read_order_text(spark, odd_dir)
     first = land_order_sheets(text, f"{scratch}/lines", f"{scratch}/quarantine")
     second = land_order_sheets(text, f"{scratch}/lines", f"{scratch}/quarantine")

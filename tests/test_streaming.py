@@ -9,11 +9,12 @@ import tempfile
 from pyspark.sql import functions as F
 
 from salescope.operators.order_lines import current_order_lines
+from salescope.plans import sales
 from salescope.sources.tables import read_orders
 from salescope.streaming.order_lines import (
     OrderLinesSink,
-    customer_partials,
-    read_customer_totals,
+    compact,
+    customer_totals,
     read_order_lines,
     run_order_stream,
 )
@@ -38,11 +39,11 @@ def test_merge_is_idempotent_and_order_free(spark, odd_dir):
     scratch = tempfile.mkdtemp(prefix="sink-")
     halves = orders.randomSplit([0.5, 0.5], seed=3)
     # newest half first, then the older half, then the newest half again
-    sink = OrderLinesSink(os.path.join(scratch, "a"), buckets=8)
+    sink = OrderLinesSink(os.path.join(scratch, "a"))
     for part in (halves[1], halves[0], halves[1]):
         sink.merge(part)
     assert _same(read_order_lines(spark, sink.table_path), expected)
-    other = OrderLinesSink(os.path.join(scratch, "b"), buckets=5)
+    other = compact(spark, sink.table_path, os.path.join(scratch, "b"))
     other.merge(orders)
     assert _same(read_order_lines(spark, other.table_path), expected)
 
@@ -51,8 +52,7 @@ def test_stream_with_restart_retracts_corrections(spark, odd_dir):
     orders = read_orders(spark, odd_dir)
     scratch = tempfile.mkdtemp(prefix="stream-")
     landing, ck = os.path.join(scratch, "landing"), os.path.join(scratch, "ck")
-    totals_path = os.path.join(scratch, "totals")
-    sink = OrderLinesSink(os.path.join(scratch, "lines"), buckets=8, derived={totals_path: customer_partials})
+    sink = OrderLinesSink(os.path.join(scratch, "lines"))
     cut = orders.agg(F.expr("percentile_approx(loaded_at, 0.5)")).first()[0]
     staging = os.path.join(scratch, "staging")
     _publish(orders.where(F.col("loaded_at") <= cut), staging, landing, "first")
@@ -66,5 +66,22 @@ def test_stream_with_restart_retracts_corrections(spark, odd_dir):
         .groupBy("customer_id")
         .agg(F.coalesce(F.sum("sales"), F.lit(0.0)).alias("s"), F.count(F.lit(1)).alias("n"))
     )
-    got = read_customer_totals(spark, totals_path).join(want, "customer_id", "full")
+    got = customer_totals(read_order_lines(spark, sink.table_path)).join(want, "customer_id", "full")
     assert got.where("s IS NULL OR sales IS NULL OR abs(sales - s) > 1e-6 OR lines != n").count() == 0
+
+
+def test_replay_and_uri_paths_keep_all_rows(spark, odd_dir):
+    orders = read_orders(spark, odd_dir)
+    first, second = orders.randomSplit([0.5, 0.5], seed=3)
+    sink = OrderLinesSink("file://" + os.path.join(tempfile.mkdtemp(prefix="uri-"), "lines"))
+    sink(first, 0)
+    sink(second.limit(5), 1)
+    sink(second, 1)
+    assert _same(read_order_lines(spark, sink.table_path), current_order_lines(orders))
+
+
+def test_merging_again_into_a_named_table_changes_nothing(spark, odd_dir):
+    table = "file://" + os.path.join(tempfile.mkdtemp(prefix="uri-"), "lines")
+    once = sales.current_order_lines(spark, odd_dir)
+    for _ in range(2):
+        assert _same(sales.current_order_lines(spark, odd_dir, table), once)
