@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -441,6 +440,19 @@ def ridge_sales_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(terms, "term string, coefficient double")
 
 
+def grouped_rows(rows: DataFrame, feature_cols: list[str], label: str, by: list[str]) -> DataFrame:
+    """One row per feature vector (and ``by``): mean ``label``, row count ``n`` and the spread
+    ``within`` of the labels around their mean.
+
+    Squared-loss trees fitted to the means with ``n`` as weight equal those fitted to the rows.
+    """
+    made = rows.groupBy(*by, *feature_cols).agg(
+        F.avg(label).alias(label), F.count(label).cast("double").alias("n"), F.var_pop(label).alias("within")
+    )
+    # As many rows as feature vectors, so one partition spares every boosting round its scheduling.
+    return cut_lineage(models.assemble(made.coalesce(1), feature_cols))
+
+
 def grid_search(
     train: DataFrame,
     feature_cols: list[str],
@@ -454,45 +466,37 @@ def grid_search(
 
     Boosting is sequential, so the model after r rounds is a prefix of the one after
     max(rounds).  Each (rate, depth, fold) is fitted once with the most rounds, and
-    ``evaluateEachIteration`` gives the held-out error after every round in one pass.
+    ``evaluateEachIteration`` gives the held-out error after every round in one pass.  Rows
+    with equal features are fitted and scored as one weighted row; the spread inside each
+    group is added back to the held-out error.
     """
-    ranked = sampling.rank_by_draw(train, PRODUCT_KEY, 42)
-    dealt = cut_lineage(
-        models.assemble(ranked.withColumn("fold", (F.col("_rank") % folds).cast("int")), feature_cols)
-    )
-    var = {
-        r["fold"]: (r["v"], r["n"])
-        for r in dealt.groupBy("fold").agg(F.var_pop("TotalSales").alias("v"), F.count(F.lit(1)).alias("n")).collect()
-    }
-    top = max(rounds)
-    jobs = [
-        ((rate, depth, k), models.boosted(top, rate, depth, settings), "TotalSales")
-        for rate in rates
-        for depth in depths
-        for k in range(folds)
-    ]
-
-    def fit_and_trace(job):
-        (rate, depth, k), est, label = job
-        model = est.copy().setLabelCol(label).fit(dealt.where(F.col("fold") != k))
-        return (rate, depth, k), model.evaluateEachIteration(dealt.where(F.col("fold") == k), "squared")
+    ranked = sampling.rank_by_draw(train, PRODUCT_KEY, 42).withColumn("fold", (F.col("_rank") % folds).cast("int"))
+    ranked = cut_lineage(ranked.select("fold", *feature_cols, "TotalSales"))
+    dealt = grouped_rows(ranked, feature_cols, "TotalSales", ["fold"])
+    total = {r["fold"]: r["v"] for r in ranked.groupBy("fold").agg(F.var_pop("TotalSales").alias("v")).collect()}
+    within = {r["fold"]: r["v"] for r in dealt.groupBy("fold").agg((F.sum(F.col("n") * F.col("within")) / F.sum("n")).alias("v")).collect()}
+    jobs = [(rate, depth, k) for rate in rates for depth in depths for k in sorted(total)]
+
+    def held_out_errors(job):
+        rate, depth, k = job
+        booster = models.boosted(max(rounds), rate, depth, settings).setLabelCol("TotalSales").setWeightCol("n")
+        model = booster.fit(dealt.where(F.col("fold") != k))
+        return job, model.evaluateEachIteration(dealt.where(F.col("fold") == k), "squared")
 
     with ThreadPoolExecutor(max_workers=max(1, 2 * settings.parallelism)) as pool:
-        traces = dict(pool.map(fit_and_trace, jobs))
+        traces = dict(pool.map(held_out_errors, jobs))
 
     def r2(mse: float, k: int) -> float:
-        v, _ = var[k]
-        if not v:
+        if not total[k]:
             return 1.0 if mse == 0 else 0.0
-        return 1.0 - mse / v
-
-    out = []
-    for r in rounds:
-        for rate in rates:
-            for depth in depths:
-                scores = [r2(traces[(rate, depth, k)][r - 1], k) for k in range(folds) if k in var]
-                out.append((r, rate, depth, sum(scores) / len(scores)))
-    return out
+        return 1.0 - mse / total[k]
+
+    return [
+        (r, rate, depth, sum(r2(traces[(rate, depth, k)][r - 1] + within[k], k) for k in total) / len(total))
+        for r in rounds
+        for rate in rates
+        for depth in depths
+    ]
 
 
 def _grid_table(spark: SparkSession, results, families=BOOSTED_FAMILIES) -> DataFrame:
@@ -506,33 +510,6 @@ def _grid_table(spark: SparkSession, results, families=BOOSTED_FAMILIES) -> Data
     )
 
 
-_GRID_MEMO: dict = {}
-
-
-def _input_signature(folder: str) -> tuple:
-    """Size and modification time of the sales tables, to reuse results of the same input."""
-    sig = []
-    for t in ("shop_orders", "shop_customers", "shop_products", "shop_categories"):
-        path = os.path.join(folder, f"{t}.parquet")
-        try:
-            st = os.stat(path)
-            sig.append((t, st.st_size, st.st_mtime_ns))
-        except OSError:
-            sig.append((t, None, None))
-    return tuple(sig)
-
-
-def tuning_search(spark: SparkSession, folder: str, settings: models.ModelSettings):
-    """Tuning rows, selected features and grid results; the grid is searched once per input."""
-    rows = _tuning_rows(spark, folder)
-    train = rows.where(~F.col("is_test"))
-    selected = _selected(_importances(train, settings))
-    key = (os.path.abspath(folder), _input_signature(folder), tuple(selected), settings)
-    if key not in _GRID_MEMO:
-        _GRID_MEMO[key] = grid_search(train, selected, settings=settings)
-    return rows, selected, _GRID_MEMO[key]
-
-
 def boosted_grid_search(
     spark: SparkSession, folder: str, settings: models.ModelSettings = models.DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -541,41 +518,37 @@ def boosted_grid_search(
     MLlib's boosting has no leaf-weight penalty, so both families fit the same model
     and their rows agree; each grid point is fitted once and reported for both.
     """
-    _, _, results = tuning_search(spark, folder, settings)
-    return _grid_table(spark, results)
+    train = _tuning_rows(spark, folder).where(~F.col("is_test"))
+    return _grid_table(spark, grid_search(train, _selected(_importances(train, settings)), settings=settings))
 
 
 def tuned_sales_models(
-    spark: SparkSession, folder: str, settings: models.ModelSettings = models.DEFAULT_SETTINGS
+    spark: SparkSession,
+    folder: str,
+    settings: models.ModelSettings = models.DEFAULT_SETTINGS,
+    grid: DataFrame | None = None,
 ) -> DataFrame:
-    """Test R2 of the tuned boosted models, least squares and ridge on sales.
+    """Test R2 of the tuned boosted models, least squares and ridge on the selected features.
 
-    Boosted models and least squares use the selected features; ridge uses both scaled
-    features, as its coefficient table does.
+    ``grid`` is a result of ``boosted_grid_search`` on the same tables; without it the grid is
+    searched here.
     """
-    rows, selected, results = tuning_search(spark, folder, settings)
-    train = rows.where(~F.col("is_test"))
-    test = rows.where(F.col("is_test"))
-    best = max(range(len(results)), key=lambda i: (results[i][3], -i))
-    b_rounds, b_rate, b_depth, _ = results[best]
-    data_sel = models.assemble(rows, selected)
-    train_sel = data_sel.where(~F.col("is_test"))
-    test_sel = data_sel.where(F.col("is_test"))
-    tuned = models.boosted(b_rounds, b_rate, b_depth, settings).setLabelCol("TotalSales").fit(train_sel)
-    linear = models.regressor("linear", settings).setLabelCol("TotalSales").fit(train_sel)
-    ridge_m = _ridge_model(train, TUNE_FEATURES)
-    test_all = models.assemble(test, TUNE_FEATURES)
-
-    def r2_of(model, df):
-        return evaluation.score_regression(models.predict(model, df), "TotalSales").first()["r2"]
-
-    tuned_r2 = r2_of(tuned, test_sel)
-    out = [
-        ("boosting", tuned_r2, b_rounds, b_rate, b_depth),
-        ("linear", r2_of(linear, test_sel), None, None, None),
-        ("deep_boosting", tuned_r2, b_rounds, b_rate, b_depth),
-        ("ridge", r2_of(ridge_m, test_all), None, None, None),
-    ]
-    return spark.createDataFrame(
-        out, "model string, r2 double, rounds int, learning_rate double, max_depth int"
-    )
+    rows = _tuning_rows(spark, folder)
+    train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
+    selected = _selected(_importances(train, settings))
+    if grid is None:
+        grid = _grid_table(spark, grid_search(train, selected, settings=settings))
+    best = {r["family"]: (r["rounds"], r["learning_rate"], r["max_depth"]) for r in grid.where("best").collect()}
+    grouped = grouped_rows(train, selected, "TotalSales", [])
+    fitted = {}
+    for setting in set(best.values()):
+        fitted[setting] = models.boosted(*setting, settings).setLabelCol("TotalSales").setWeightCol("n").fit(grouped)
+    linear = models.regressor("linear", settings).setLabelCol("TotalSales").fit(models.assemble(train, selected))
+    test_rows = models.assemble(test, selected)
+
+    def r2_of(model) -> float:
+        return evaluation.score_regression(models.predict(model, test_rows), "TotalSales").first()["r2"]
+
+    out = [(family, r2_of(fitted[setting]), *setting) for family, setting in best.items()]
+    out += [("linear", r2_of(linear), None, None, None), ("ridge", r2_of(_ridge_model(train, selected)), None, None, None)]
+    return spark.createDataFrame(out, "model string, r2 double, rounds int, learning_rate double, max_depth int")

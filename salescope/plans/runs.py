@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope.plans import customers, products, sales, segments, workforce
-from salescope.session import write_table
+from salescope.session import cut_lineage, write_table
 
 Step = tuple[str, Callable[[SparkSession, str], DataFrame]]
 
@@ -49,8 +49,6 @@ PRODUCT_SELECTION_STEPS: list[Step] = [
     ("ensemble_top_product", products.ensemble_top_product),
     ("sales_feature_selection", products.sales_feature_selection),
     ("ridge_sales_coefficients", products.ridge_sales_coefficients),
-    ("boosted_grid_search", products.boosted_grid_search),
-    ("tuned_sales_models", products.tuned_sales_models),
 ]
 
 
@@ -73,5 +71,17 @@ def sales_model_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_model_selection_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The product batch run: metrics, baseline, best model, best sellers, ensemble, tuning."""
-    return run_steps(spark, folder, PRODUCT_SELECTION_STEPS)
+    """The product batch run: metrics, baseline, best model, best sellers, ensemble, tuning.
+
+    The tuned models take their settings from the grid search step before them.
+    """
+    found = []
+
+    def search(spark: SparkSession, folder: str) -> DataFrame:
+        found.append(cut_lineage(products.boosted_grid_search(spark, folder)))
+        return found[-1]
+
+    def tune(spark: SparkSession, folder: str) -> DataFrame:
+        return products.tuned_sales_models(spark, folder, grid=found[-1])
+
+    return run_steps(spark, folder, [*PRODUCT_SELECTION_STEPS, ("boosted_grid_search", search), ("tuned_sales_models", tune)])
