@@ -69,12 +69,12 @@ def product_orders(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def sales_fact(
-    lines: DataFrame, customers: DataFrame, products: DataFrame, categories: DataFrame
+    lines: DataFrame, customers: DataFrame, products: DataFrame, categories: DataFrame, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """Lines that match a customer, a product and that product's category.
 
     Products are joined to categories first, so the large line table meets two
-    dimensions instead of three.
+    dimensions instead of three.  ``keep`` names further line columns to carry along.
     """
     catalog = product_catalog(products, categories).select(
         "product_id", "product_name", "category_id", "category_name"
@@ -83,5 +83,5 @@ def sales_fact(
     return (
         lines.join(catalog, "product_id", "inner")
         .join(known_customers, "customer_id", "inner")
-        .select(*LINE_OUT, "product_name", "category_id", "category_name")
+        .select(*LINE_OUT, *keep, "product_name", "category_id", "category_name")
     )

@@ -53,7 +53,10 @@ DEFAULT_SETTINGS = ModelSettings()
 
 
 def boosted(rounds: int, rate: float, depth: int, settings: ModelSettings = DEFAULT_SETTINGS) -> GBTRegressor:
-    """Squared-loss gradient boosting with a learning rate in the usual (residual) scale."""
+    """Squared-loss gradient boosting with a learning rate in the usual (residual) scale.
+
+    Each round keeps its errors in memory, so lineage is cut only every 50 rounds.
+    """
     return GBTRegressor(
         maxIter=rounds,
         stepSize=rate / 2.0,
@@ -61,6 +64,7 @@ def boosted(rounds: int, rate: float, depth: int, settings: ModelSettings = DEFA
         maxBins=settings.max_bins,
         lossType="squared",
         subsamplingRate=1.0,
+        checkpointInterval=50,
         seed=settings.seed,
     )
 

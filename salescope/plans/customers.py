@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.operators import models, sampling
+from salescope.operators import evaluation, models, sampling
 from salescope.plans.modeling import compare_regressors
-from salescope.plans.sales import customer_metrics_of
+from salescope.plans.sales import customer_metrics_of, fact_of
+from salescope.session import write_table
 from salescope.sources.tables import SalesTables
 
+log = logging.getLogger(__name__)
+
+BEHAVIOUR = ["spent_last_year", "lines", "products", "units", "days_since_last"]
 VALUE_FEATURES = ["AvgSpent", "UniqueProducts", "TotalQuantity"]
 
 
@@ -91,3 +98,59 @@ def spend_from_orders(
     return out.select(
         "model", F.col("order_count").cast("long").alias("order_count"), "predicted_total_spent", "test_mse", "test_r2"
     )
+
+
+def yearly_behaviour(fact: DataFrame, day: Column) -> DataFrame:
+    """Per customer with a line before ``day``: the last year's activity and the next year's spend.
+
+    The ``BEHAVIOUR`` columns use only lines before ``day``; ``next_spend`` only later ones.
+    """
+    at, ordered = day.cast("timestamp_ntz"), F.col("order_date")
+    earlier = ordered < at
+    last_year = earlier & (ordered >= F.add_months(day, -12).cast("timestamp_ntz"))
+    next_year = ~earlier & (ordered < F.add_months(day, 12).cast("timestamp_ntz"))
+
+    def total(when, column: str):
+        return F.coalesce(F.sum(F.when(when, F.col(column).cast("double"))), F.lit(0.0))
+
+    return (
+        fact.where(ordered.isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            total(last_year, "sales").alias("spent_last_year"),
+            F.count(F.when(last_year, 1)).alias("lines"),
+            F.countDistinct(F.when(last_year, F.col("product_id"))).alias("products"),
+            total(last_year, "quantity").alias("units"),
+            F.date_diff(day, F.max(F.when(earlier, ordered))).alias("days_since_last"),
+            total(next_year, "sales").alias("next_spend"),
+        )
+        .where("days_since_last is not null")
+    )
+
+
+def next_year_customer_spend(
+    spark: SparkSession,
+    folder: str,
+    day: dt.date = dt.date(2024, 1, 1),
+    settings: models.ModelSettings = models.DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Each customer's expected spend in the year from ``day`` on, from behaviour before it.
+
+    A forest learns from the year that began two years before ``day`` and is tested on the one
+    after.  Its test errors, and those of repeating last year's spend, are written to a table in
+    the work folder and logged.
+    """
+    fact = write_table(fact_of(SalesTables.read(spark, folder)).select("customer_id", "product_id", "order_date", "sales", "quantity"), "spend_lines")
+
+    def rows(years_back: int) -> DataFrame:
+        return models.assemble(yearly_behaviour(fact, F.add_months(F.lit(day), -12 * years_back)), BEHAVIOUR)
+
+    forest = models.regressor("forest", settings).setLabelCol("next_spend").fit(rows(2))
+    tested = models.predict(forest, rows(1))
+    errors = [
+        evaluation.score_regression(tested, "next_spend", column).select(F.lit(name).alias("model"), "n", "mae", "rmse", "r2")
+        for name, column in (("forest", "prediction"), ("last_year", "spent_last_year"))
+    ]
+    for r in write_table(errors[0].unionByName(errors[1]), "spend_forecast_errors").collect():
+        log.info("next year's spend by %s: %s customers, mae %s, rmse %s, r2 %s", *r)
+    return models.predict(forest, rows(0), "predicted_spend").select("customer_id", "spent_last_year", "predicted_spend")

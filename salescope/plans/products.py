@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import Estimator
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressionModel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.errors import error_aggregates, rate_r2
@@ -17,7 +18,7 @@ from salescope.plans.sales import (
     monthly_category_sales_of,
     product_metrics_of,
 )
-from salescope.session import cut_lineage, input_signature, kept_model
+from salescope.session import cut_lineage
 from salescope.sources.tables import SalesTables
 from salescope.operators.aggregates import monthly_lag_features
 
@@ -32,6 +33,7 @@ LAG_FEATURES = [
     "TotalQuantity_lag2",
     "TotalQuantity_lag3",
 ]
+LAG_TARGETS = ["TotalSales", "TotalQuantity"]
 
 
 def _metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,11 +71,27 @@ def product_sales_regression(spark: SparkSession, folder: str) -> DataFrame:
 def actual_vs_predicted_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Actual against predicted total sales for every test row of the product sales regression."""
     fit = _sales_regression(spark, folder)
-    return models.predict(fit.models["linear", "TotalSales"], fit.test).select(
+    return models.predict(fit.fitted["linear", "TotalSales"], fit.test).select(
         "product_id", "category_id", "order_month", F.col("TotalSales").alias("actual"), F.col("prediction").alias("predicted")
     )
 
 
+def compare_own_regressors(spark: SparkSession, folder: str, regressors: dict[str, Estimator] | None = None) -> DataFrame:
+    """Test errors of the caller's regressors on product-month sales and units, the best marked.
+
+    ``regressors`` are MLlib estimators by name.  By default a model that always predicts the
+    mean of the training rows is compared with least squares.
+    """
+    # A tree without splits predicts the mean.
+    regressors = regressors or {"mean": DecisionTreeRegressor(maxDepth=0), "linear": models.regressor("linear")}
+    cmp = compare_regressors(
+        _split(_metrics(spark, folder), 0.2), ["category_id", "order_month"], ["TotalSales", "TotalQuantity"], estimators=regressors
+    )
+    given = F.array_position(F.array(*[F.lit(name) for name in regressors]), F.col("model"))
+    place = F.row_number().over(Window.partitionBy("target").orderBy("mse", given))
+    return cmp.scores.select("model", "target", "n_train", "n_test", "mse", "r2", (place == 1).alias("best"))
+
+
 OUTLOOK_SALES_FEATURES = ["category_id", "OrderCount", "TotalQuantity", "AvgSales"]
 OUTLOOK_QUANTITY_FEATURES = ["category_id", "OrderCount", "AvgSales"]
 
@@ -140,51 +158,40 @@ def _lagged_rows(spark: SparkSession, folder: str) -> DataFrame:
     return _split(lag_features_of(SalesTables.read(spark, folder)), 0.2)
 
 
-SALES_TABLES = ["shop_orders", "shop_customers", "shop_products", "shop_categories"]
-
-
 def lagged_demand_models(
-    spark: SparkSession, folder: str, settings: models.ModelSettings = models.DEFAULT_SETTINGS
+    spark: SparkSession,
+    folder: str,
+    settings: models.ModelSettings = models.DEFAULT_SETTINGS,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Four regressors per target from category, month and the six lagged row values.
 
-    The fitted forest models are kept in the work folder for ``forecast_next_month``.
+    ``model_path`` names a new folder that keeps the forests for ``forecast_next_month``.
     """
-    cmp = compare_regressors(
-        _lagged_rows(spark, folder), LAG_FEATURES, ["TotalSales", "TotalQuantity"], settings=settings
-    )
-    sig = input_signature(folder, SALES_TABLES) + f"-{hash(settings) & 0xFFFFFFFF:08x}"
-    for target in ("TotalSales", "TotalQuantity"):
-        model = cmp.fitted[("forest", target)]
-        kept_model(spark, f"lagged_forest_{target}", sig, lambda m=model: m, RandomForestRegressionModel.load)
+    cmp = compare_regressors(_lagged_rows(spark, folder), LAG_FEATURES, LAG_TARGETS, settings=settings)
+    if model_path is not None:
+        for target in LAG_TARGETS:
+            cmp.fitted["forest", target].save(f"{model_path}/{target}")
     return cmp.scores.select("model", "target", "n_train", "n_test", "mae", "mse", "rmse", "r2")
 
 
 def forecast_next_month(
-    spark: SparkSession, folder: str, settings: models.ModelSettings = models.DEFAULT_SETTINGS
+    spark: SparkSession,
+    folder: str,
+    settings: models.ModelSettings = models.DEFAULT_SETTINGS,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Next month's sales and units per category from the lagged forest models.
 
-    Uses the forests kept by ``lagged_demand_models`` for the same input, fitting and
-    keeping them first if that job has not run.
+    Uses the forests that ``lagged_demand_models`` kept at ``model_path``; without a path they
+    are fitted here.
     """
-    t = SalesTables.read(spark, folder)
-    lagged = lag_features_of(t)
-    sig = input_signature(folder, SALES_TABLES) + f"-{hash(settings) & 0xFFFFFFFF:08x}"
-    fitted = {}
-    cmp_cache = {}
-
-    def fit(target):
-        if "cmp" not in cmp_cache:
-            cmp_cache["cmp"] = compare_regressors(
-                _split(lagged, 0.2), LAG_FEATURES, ["TotalSales", "TotalQuantity"], names=("forest",), settings=settings
-            )
-        return cmp_cache["cmp"].fitted[("forest", target)]
-
-    for target in ("TotalSales", "TotalQuantity"):
-        fitted[target] = kept_model(
-            spark, f"lagged_forest_{target}", sig, lambda tg=target: fit(tg), RandomForestRegressionModel.load
-        )
+    lagged = lag_features_of(SalesTables.read(spark, folder))
+    if model_path is None:
+        cmp = compare_regressors(_split(lagged, 0.2), LAG_FEATURES, LAG_TARGETS, names=("forest",), settings=settings)
+        fitted = {target: cmp.fitted["forest", target] for target in LAG_TARGETS}
+    else:
+        fitted = {target: RandomForestRegressionModel.load(f"{model_path}/{target}") for target in LAG_TARGETS}
     inputs = features.forecast_inputs(lagged).withColumn("order_month", F.col("next_month"))
     scored = models.assemble(inputs, LAG_FEATURES)
     sales = models.predict(fitted["TotalSales"], scored, "predicted_sales")

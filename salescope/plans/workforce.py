@@ -8,7 +8,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from salescope.functions.hashing import below_fraction, hash_draw
 from salescope.operators import evaluation, features, models, profile, sampling
 from salescope.operators import workforce as wf
 from salescope.operators.scaling import PopulationScaler
-from salescope.session import cut_lineage, input_signature, kept_model, write_table
+from salescope.session import cut_lineage, write_table
 from salescope.sources.tables import read_workers
 
 
@@ -131,17 +130,19 @@ def _attainment_models(
 
 
 def target_attainment_models(
-    spark: SparkSession, folder: str, settings: models.ModelSettings = models.DEFAULT_SETTINGS
+    spark: SparkSession,
+    folder: str,
+    settings: models.ModelSettings = models.DEFAULT_SETTINGS,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Logistic, forest and tree classifiers of target met; per-class quality on test rows.
 
-    The fitted logistic pipeline is kept in the work folder for
+    ``model_path`` names a new folder that keeps the logistic pipeline for
     ``target_attainment_probability``.
     """
     fitted, _, test = _attainment_models(spark, folder, settings)
-    kept_model(
-        spark, "attainment_logistic", input_signature(folder, ["worker_days"]), lambda: fitted["logistic"], PipelineModel.load
-    )
+    if model_path is not None:
+        fitted["logistic"].save(model_path)
     parts = []
     for name in ("logistic", "forest", "tree"):
         report = evaluation.classification_report(fitted[name].transform(test), "label")
@@ -163,22 +164,20 @@ def logistic_attainment_coefficients(spark: SparkSession, folder: str) -> DataFr
 
 
 def target_attainment_probability(
-    spark: SparkSession, folder: str, scenarios: DataFrame | None = None
+    spark: SparkSession, folder: str, scenarios: DataFrame | None = None, model_path: str | None = None
 ) -> DataFrame:
     """Percent probability of meeting the target for (team, department, day) scenarios.
 
     Scenario text is cleaned and coded like the export; unknown codes give no row.  The
-    fitted pipeline scales the codes with the training statistics, once.
+    fitted pipeline scales the codes with the training statistics, once.  It is the one that
+    ``target_attainment_models`` kept at ``model_path``, or is fitted here without a path.
     """
     if scenarios is None:
         scenarios = spark.createDataFrame([(8, "sweing", "saturday")], "team bigint, department string, day string")
-    logistic = kept_model(
-        spark,
-        "attainment_logistic",
-        input_signature(folder, ["worker_days"]),
-        lambda: _attainment_models(spark, folder, models.DEFAULT_SETTINGS, ("logistic",))[0]["logistic"],
-        PipelineModel.load,
-    )
+    if model_path is None:
+        logistic = _attainment_models(spark, folder, models.DEFAULT_SETTINGS, ("logistic",))[0]["logistic"]
+    else:
+        logistic = PipelineModel.load(model_path)
     coded = scenarios.select(
         F.col("team").cast("long").alias("team"),
         "department",
@@ -245,9 +244,7 @@ def productivity_model(
 ):
     """Forest of actual productivity on raw department dummies, team and target.
 
-    Returns the scored test records and the training row count.  The fitted forest is
-    kept in the work folder per input snapshot, so the error, the actual-against-predicted
-    table and the workforce page share one fit.
+    Returns the scored test records and the training row count.
     """
     raw_columns = spark.read.parquet(os.path.join(folder, "worker_days.parquet")).columns
     if "actual_productivity" not in raw_columns:
@@ -274,13 +271,7 @@ def productivity_model(
     data = cut_lineage(models.assemble(rows, dummy_cols + ["team", "targeted_productivity"]))
     train = data.where(~F.col("is_test"))
     test = data.where(F.col("is_test"))
-    model = kept_model(
-        spark,
-        "productivity_forest",
-        input_signature(folder, ["worker_days"]) + f"-{hash(settings) & 0xFFFFFFFF:08x}",
-        lambda: models.regressor("forest", settings).setLabelCol("actual_productivity").fit(train),
-        RandomForestRegressionModel.load,
-    )
+    model = models.regressor("forest", settings).setLabelCol("actual_productivity").fit(train)
     return models.predict(model, test), train.count()
 
 

@@ -75,36 +75,3 @@ def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataF
         if error.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-
-
-def input_signature(folder: str, tables: list[str]) -> str:
-    """Hex digest of the size and modification time of ``tables`` in ``folder``."""
-    import hashlib
-
-    parts = [os.path.abspath(folder)]
-    for t in tables:
-        path = os.path.join(folder, f"{t}.parquet")
-        try:
-            st = os.stat(path)
-            parts.append(f"{t}:{st.st_size}:{st.st_mtime_ns}")
-        except OSError:
-            parts.append(f"{t}:missing")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
-
-
-def model_path(spark: SparkSession, name: str, signature: str) -> str:
-    """Where a fitted model for one input snapshot is kept in the shared work folder."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, "salescope", "models", f"{name}-{signature}")
-
-
-def kept_model(spark: SparkSession, name: str, signature: str, fit, loader):
-    """Load the kept model for this input snapshot, or fit it with ``fit()`` and keep it."""
-    path = model_path(spark, name, signature)
-    if os.path.exists(os.path.join(path, "metadata")):
-        return loader(path)
-    model = fit()
-    model.write().overwrite().save(path)
-    return model

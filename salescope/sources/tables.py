@@ -140,35 +140,27 @@ class SalesTables:
         )
 
 
-# Text the worker CSV export uses for a missing value.
-CSV_NULL_TOKENS = ("", "NA", "NaN", "nan", "null")
+#: Cells that stand for a missing value in CSV exports.
+MISSING_TEXTS = [
+    "", "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NaN", "nan", "-NaN", "-nan",
+    "NULL", "null", "None", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+]
+#: Quotes are doubled inside quoted cells, which may hold line breaks; white space is kept.
+CSV_OPTIONS = {
+    "header": True, "quote": '"', "escape": '"', "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A headed CSV export read with a declared schema.
 
-    The header must name the schema's columns in order, NA-like text becomes null, and
-    malformed values fail the read instead of silently turning into nulls.
+    The header must name the schema's columns in order.  Cells in ``MISSING_TEXTS`` become null
+    in every column, and other values that do not fit their type fail the read.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
-        .option("nullValue", "")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-        .schema(schema)
-        .csv(path)
-    )
-    out = df
-    for f in schema.fields:
-        if isinstance(f.dataType, T.StringType):
-            out = out.withColumn(
-                f.name,
-                F.when(F.col(f.name).isin(list(CSV_NULL_TOKENS[1:])), F.lit(None).cast("string")).otherwise(
-                    F.col(f.name)
-                ),
-            )
-    return out
+    cells = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    read = spark.read.options(**CSV_OPTIONS, multiLine=True, enforceSchema=False, mode="FAILFAST").schema(cells).csv(path)
+    return read.select(*[F.when(~F.col(f.name).isin(MISSING_TEXTS), F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_workers_csv(spark: SparkSession, path: str) -> DataFrame:
