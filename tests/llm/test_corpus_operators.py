@@ -107,6 +107,14 @@ def test_main_text_drops_repeated_branches(spark):
     assert texts == {**{i: f"Story {i} & more" for i in range(8)}, 8: "", 9: ""}
 
 
+def test_main_text_rates_nodes_inside_and_outside_articles(spark):
+    story = "<div class=story><p>Long story {0} in a plain element</p></div><article class=card>Teaser {0}</article>"
+    boxed = "<article><p>Story {0}</p><div class=box>Read it in our app</div></article><div class=top>Our site</div>"
+    pages = [(10 * k + i, f"http://h{k}.example/{i}", f"<body>{body.format(i)}</body>") for k, body in enumerate([story, boxed]) for i in range(8)]
+    texts = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert texts == {i: f"Long story {i} in a plain element Teaser {i}" for i in range(8)} | {10 + i: f"Story {i}" for i in range(8)}
+
+
 def test_licenses_come_from_the_nearest_folder(spark):
     files = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c/x.py", "code"), (3, "a/b/COPYING", "Licensed under the Apache License, Version 2.0"), (4, "z/x.py", None), (5, None, "text")]
     found = licenses.scan_licenses(spark.createDataFrame(files, "doc_id long, path string, text string"))
