@@ -115,6 +115,21 @@ def test_main_text_rates_nodes_inside_and_outside_articles(spark):
     assert texts == {i: f"Long story {i} in a plain element Teaser {i}" for i in range(8)} | {10 + i: f"Story {i}" for i in range(8)}
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ('<div class="content with-sidebar"><article>Story</article><div class=sidebar>Links</div></div>', "Story"),
+        ('<div id="post-with-comments"><p>A story of some length</p><div id=comments>Nice</div></div>', "A story of some length"),
+        ("<form><p>A story of some length</p></form><nav>Home</nav>", "A story of some length"),
+        ("<article>Story</article><div class=ad>An advert longer than the story</div>", "Story"),
+        ('<article>Story<div id=comments>Comments longer than the story</div></article>', "Story"),
+        ('<main>Story</main><div id=comments><article class="comment-body">A long comment on it</article></div>', "Story"),
+    ],
+)
+def test_wrappers_named_after_side_elements_keep_their_text(page, text):
+    assert main_text.main_text(page, set()) == text
+
+
 def test_licenses_come_from_the_nearest_folder(spark):
     files = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c/x.py", "code"), (3, "a/b/COPYING", "Licensed under the Apache License, Version 2.0"), (4, "z/x.py", None), (5, None, "text")]
     found = licenses.scan_licenses(spark.createDataFrame(files, "doc_id long, path string, text string"))
