@@ -138,6 +138,37 @@ def test_licenses_come_from_the_nearest_folder(spark):
     }
 
 
+GNU = "{0} is free software: you can redistribute it and/or modify\n * it under the terms of the GNU {1} as published by\n * the Free Software Foundation, either version {2} of the License, or\n * (at your option) any later version.\n"
+FULL = {k: t[0] for k, t in licenses.full_texts().items()}
+
+
+@pytest.mark.parametrize(
+    "license_id, text",
+    [
+        ("GPL-3.0", "/*\n * " + GNU.format("Foo", "General Public License", 3) + " */ int main() {}"),
+        ("GPL-2.0", GNU.format("Foo", "General Public License", 2)),
+        ("AGPL-3.0", GNU.format("Foo", "Affero General Public License", 3)),
+        ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3"),
+        ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nCopyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>"),
+        ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007\n" + FULL["GPL-3.0"].split("29 June 2007")[1]),
+        ("Apache-2.0", "# SPDX-License-Identifier: Apache-2.0\nimport os"),
+        ("MIT", "// SPDX-License-Identifier: MIT"),
+        ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0-or-later"),
+        ("BSD-3-Clause", "Copyright (c) 2020, Someone\n\n" + FULL["BSD-3-Clause"]),
+        ("BSD-2-Clause", "Copyright (c) 2020, Someone\n\n" + FULL["BSD-2-Clause"]),
+        ("MIT", "The parser came from an older tool of ours, which was released under the MIT License, and has since been rewritten twice."),
+        (None, "The driving license office moved; copyright of the photographs lies with the town."),
+        ("GPL-3.0", "Das Haus mit Garten.\nThis work is licensed under the GNU General Public License, version 3."),
+        (None, "Released under the Acme License, version 7"),
+        *FULL.items(),
+    ],
+)
+def test_common_license_notices_are_recognised(license_id, text):
+    full = licenses.full_texts()
+    matcher = licenses.NoticeMatcher({k: t + full.get(k, []) for k, t in licenses.TEMPLATES.items()}, 0.6)
+    assert matcher.best(text)[0] == license_id
+
+
 def test_shard_quotas_add_up():
     counts = [50, 7, 0, 900]
     quotas = [mixing.shard_quotas(counts, s, 8, 3) for s in range(8)]
