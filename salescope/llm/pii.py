@@ -87,21 +87,23 @@ def _thresholds(scored: DataFrame, precision: float) -> dict[str, float]:
 def _score_candidates(candidates: DataFrame, precision: float, max_rows: int, rounds: int) -> tuple[DataFrame, dict[str, float]]:
     """Candidates (kind, match, before, after, label) with the probability ``p``, and thresholds.
 
-    The trees learn from about ``max_rows`` candidates, half of which set the thresholds.
+    The trees learn from at most about ``max_rows / 2`` candidates.  All others set the
+    thresholds, so a kind that is rare in a large corpus gets one too.
     """
     made = VectorAssembler(inputCols=list(_features()), outputCol="features").transform(
         candidates.select("*", *[c.cast("double").alias(name) for name, c in _features().items()])
     ).drop(*_features())
     total = candidates.count()
     draw = F.pmod(F.xxhash64("kind", "match", "before", "after"), F.lit(1 << 30))
-    sample = made.filter(draw < int((1 << 30) * min(1.0, max_rows / max(1, total)))).withColumn("tests", F.pmod(F.xxhash64("match", "before"), F.lit(2)) == 0)
-    sample = write_table(sample.coalesce(4), "candidate-sample")
-    training = sample.filter("not tests")
+    drawn = draw < int((1 << 30) * min(1.0, max_rows / max(1, total)))
+    made = made.withColumn("tests", ~drawn | (F.pmod(F.xxhash64("match", "before"), F.lit(2)) == 0))
+    training = write_table(made.filter("not tests").coalesce(4), "candidate-sample")
     if training.select("label").distinct().count() < 2:
-        return made.withColumn("p", F.lit(0.0)).drop("features"), {}
+        return made.withColumn("p", F.lit(0.0)).drop("features", "tests"), {}
     model = GBTClassifier(labelCol="label", maxIter=rounds, maxDepth=4, seed=7).fit(training)
-    probability = lambda rows: model.transform(rows).withColumn("p", vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
-    return probability(made), _thresholds(probability(sample.filter("tests")), precision)
+    scored = model.transform(made).withColumn("p", vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
+    scored = write_table(scored, "scored-candidates")
+    return scored.drop("tests"), _thresholds(scored.filter("tests"), precision)
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", precision: float = 0.95, max_rows: int = 20_000, rounds: int = 10) -> DataFrame:

@@ -47,6 +47,14 @@ def test_phones_without_country_code_are_learned(spark):
     assert [(r.kind, r.start, r.end) for r in found] == [("local_phone", 6, 20)]
 
 
+def test_rare_kinds_get_a_threshold_in_a_large_corpus(spark):
+    phones = [("local_phone", f"212 555 {i:04}", "call " if i % 2 else "part no ", "", i % 2) for i in range(3000)]
+    numbers = [("long_number", f"{10**12 + 7 * i}", "call ", "", 1) for i in range(20)]
+    table = spark.createDataFrame(phones + numbers, "kind string, match string, before string, after string, label int")
+    _, thresholds = pii._score_candidates(table, 0.95, 100, 3)
+    assert set(thresholds) == {"local_phone", "long_number"}
+
+
 def test_proximity_matches_allow_shifted_words(spark):
     table = docs(spark, ["one two three four", "one two odd three four", None])
     made = spark.createDataFrame([(["one", "two", "three"], 1)], "terms array<string>, phrase_id long")
