@@ -39,6 +39,17 @@ def test_bare_copies_of_an_assigned_secret_are_found(spark):
     assert masked == {0: "[SECRET]", 1: "see [SECRET] there", 2: "plain words"}
 
 
+def test_copies_of_a_secret_are_found_beside_punctuation_and_when_short(spark):
+    # Made-up credentials.
+    long, short = "Zx81qpLm44Rt77Yy", "Kq7vTz9w"
+    texts = [f"secret={long}", f"password: {short}", f"It is {long}.", f"http://h.example/a?key={long}", f"see /files/{long}/x", f"use {short}, please", f"It is {short}."]
+    table = docs(spark, texts)
+    found = secrets.scan_secrets(table)
+    masked = {r.doc_id: r.text for r in secrets.redact_live_secrets(table, found).collect()}
+    assert [masked[i] for i in range(2, 7)] == ["It is [SECRET].", "http://h.example/a?key=[SECRET]", "see /files/[SECRET]/x", "use [SECRET], please", "It is [SECRET]."]
+    assert {r.n_live for r in secrets.secrets_by_document(found).collect()} == {1}
+
+
 def test_phones_without_country_code_are_learned(spark):
     rng = random.Random(3)
     number = lambda: f"({rng.randrange(100, 999)}) 555-{rng.randrange(1000, 9999)}"
