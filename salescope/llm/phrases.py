@@ -106,12 +106,13 @@ def phrase_matches(index: DataFrame, phrases: DataFrame, terms: DataFrame, slop:
     return whole.unionByName(likely.filter("length <= 2"))
 
 
-def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text", window: int = 10) -> DataFrame:
+def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text", window: int = 10, slop: int = 1) -> DataFrame:
     """Per input row, how much of it repeats passages of the test items.
 
     Columns: doc_id, n_words, n_hit (words inside any occurrence of an item's window),
     n_items, items_sha256 (of the item ids, sorted as strings and comma-joined),
-    contaminated and row_key.  Null and empty texts have no words.  Repeated rows keep their own lines.
+    contaminated, row_key, and n_near_items and near_contaminated, which also count windows
+    whose words stand up to ``slop`` places off, as where a word was put in or left out.  Null and empty texts have no words.  Repeated rows keep their own lines.
     """
     windows = write_table(phrase_windows(items, item_id_col, item_text_col, window), "phrase-windows")
     phrases = write_table(windows.select("terms").distinct().withColumn("phrase_id", F.monotonically_increasing_id()), "phrases")
@@ -129,16 +130,20 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     named = hits.select("row_id", "phrase_id").distinct().join(owners, "phrase_id").select("row_id", "item_id").distinct()
     named = named.groupBy("row_id").agg(F.sort_array(F.collect_list("item_id")).alias("items"))
 
+    near = write_table(phrase_matches(index, phrases, terms, slop), "near-phrase-hits")
+    near = near.select("row_id", "phrase_id").distinct().join(owners, "phrase_id").groupBy("row_id").agg(F.countDistinct("item_id").alias("near"))
+
     rows = index.filter("pos is null or pos = n_words - 1").select("row_id", "doc_id", "row_key", F.col("n_words").cast("long").alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     items_found = F.coalesce("items", F.array().cast("array<string>"))
-    return rows.join(covered, "row_id", "left").join(named, "row_id", "left").select(
+    return rows.join(covered, "row_id", "left").join(named, "row_id", "left").join(near, "row_id", "left").select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items_found).cast("long").alias("n_items"),
         F.sha2(F.array_join(items_found, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"), "row_key",
+        F.coalesce("near", F.lit(0)).cast("long").alias("n_near_items"), F.col("near").isNotNull().alias("near_contaminated"),
     )
 
 
 def drop_contaminated(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that repeat no passage of the test items."""
-    bad = found.filter("contaminated").select(F.col("row_key").alias("_bad")).distinct()
+    """The documents that repeat no passage of the test items, not even with words shifted."""
+    bad = found.filter("contaminated or near_contaminated").select(F.col("row_key").alias("_bad")).distinct()
     return docs.join(bad, row_key(id_col, text_col) == F.col("_bad"), "left_anti")

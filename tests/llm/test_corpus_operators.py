@@ -76,6 +76,14 @@ def test_proximity_matches_allow_shifted_words(spark):
     assert hits(0) == {0} and hits(1) == {0, 1}
 
 
+def test_a_passage_with_a_word_put_in_is_dropped(spark):
+    words = [f"w{chr(97 + i)}" for i in range(16)]
+    table = docs(spark, [" ".join([*words[:8], "odd", *words[8:]]), " ".join(words), "other words here"])
+    found = phrases.find_contamination(table, spark.createDataFrame([(1, " ".join(words))], "item_id long, text string"))
+    assert {r.doc_id: (r.contaminated, r.near_contaminated) for r in found.collect()} == {0: (False, True), 1: (True, True), 2: (False, False)}
+    assert [r.doc_id for r in phrases.drop_contaminated(table, found).collect()] == [2]
+
+
 def test_trie_join_finds_all_links():
     rng = np.random.default_rng(5)
     base = rng.integers(0, 1 << 63, 60, dtype=np.uint64)
