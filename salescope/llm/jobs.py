@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.llm import main_text, mixing, phrases, pii, secrets, simhash, token_counts, topk, toxicity
+from salescope.llm import main_text, mixing, phrases, pii, secrets, sharding, simhash, token_counts, topk, toxicity
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 #: E-mail and network addresses.
@@ -75,3 +75,15 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").select("doc_id", "text")
     scored = toxicity.score_toxicity(docs, toxicity_model(docs, read(spark, folder, "labels")))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen shards of equal bytes, each with documents of like language, length and script."""
+    text = F.coalesce("text", F.lit(""))
+    dims = {
+        "language": F.pmod(F.xxhash64("lang"), F.lit(1 << 20)),
+        "length": F.log2(F.octet_length(text) + 1),
+        "script": F.octet_length(text) / F.greatest(F.char_length(text), F.lit(1)),
+    }
+    made = sharding.shard_documents(read(spark, folder, "documents"), dims, shards=16)
+    return made.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
