@@ -134,6 +134,23 @@ def test_main_text_drops_repeated_branches(spark):
     assert texts == {**{i: f"Story {i} & more" for i in range(8)}, 8: "", 9: ""}
 
 
+@pytest.mark.parametrize("element", ["article", "div"])
+@pytest.mark.parametrize("stories, copies", [(1, 8), (2, 20), (7, 9)])
+def test_main_text_keeps_articles_that_a_host_repeats(spark, element, stories, copies):
+    story = lambda i: f"The whole of story {'abcdefg'[i]}."
+    page = lambda i, n: f"<nav>Home</nav><div class=menu>Other pages</div><{element}><p>{story(i)}</p></{element}><p class=seen>Read {n} times</p>"
+    rows = [(i * copies + n, "http://h.example/", page(i, n)) for i in range(stories) for n in range(copies)]
+    texts = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(text.startswith(story(at // copies)) and "Other" not in text for at, text in texts.items()) and len(texts) == len(rows)
+
+
+def test_main_text_of_an_empty_table_and_a_very_long_page(spark):
+    schema = "page_id long, url string, html string"
+    assert main_text.extract_main_text(spark.createDataFrame([], schema)).collect() == []
+    long = "<p>One line of many &amp; more.</p>\n" * 100_000
+    assert main_text.extract_main_text(spark.createDataFrame([(1, None, long)], schema)).first().n_chars == 100_000 * 25 - 1
+
+
 def test_main_text_rates_nodes_inside_and_outside_articles(spark):
     story = "<div class=story><p>Long story {0} in a plain element</p></div><article class=card>Teaser {0}</article>"
     boxed = "<article><p>Story {0}</p><div class=box>Read it in our app</div></article><div class=top>Our site</div>"
