@@ -4,12 +4,10 @@ The four regressors every demand and value analysis compares:
 
 * ``forest``        – 100 bootstrapped regression trees, every feature tried at each split
 * ``boosting``      – 100 rounds of depth-3 trees, learning rate 0.1, squared loss
-* ``deep_boosting`` – 100 rounds of depth-6 trees, learning rate 0.3 (MLlib has no
-  leaf-weight penalty, so this is plain gradient boosting with deeper trees)
+* ``deep_boosting`` – 100 rounds of depth-6 trees, learning rate 0.3, leaf weight penalty 1
 * ``linear``        – least squares with intercept (normal equations)
 
-MLlib's squared-loss boosting fits each tree to twice the residual, so a learning rate
-``r`` is passed as ``stepSize = r / 2``.  Tree depth is capped (MLlib allows at most 30).
+Both boosted ones come from ``salescope.operators.boosting``; the forests' depth is capped.
 """
 
 from __future__ import annotations
@@ -24,10 +22,12 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salescope.operators.boosting import BoostedTrees
+
 REGRESSORS = ("forest", "boosting", "deep_boosting", "linear")
 
 
@@ -52,21 +52,8 @@ class ModelSettings:
 DEFAULT_SETTINGS = ModelSettings()
 
 
-def boosted(rounds: int, rate: float, depth: int, settings: ModelSettings = DEFAULT_SETTINGS) -> GBTRegressor:
-    """Squared-loss gradient boosting with a learning rate in the usual (residual) scale.
-
-    Each round keeps its errors in memory, so lineage is cut only every 50 rounds.
-    """
-    return GBTRegressor(
-        maxIter=rounds,
-        stepSize=rate / 2.0,
-        maxDepth=depth,
-        maxBins=settings.max_bins,
-        lossType="squared",
-        subsamplingRate=1.0,
-        checkpointInterval=50,
-        seed=settings.seed,
-    )
+#: Leaf weight penalty of the two boosted regressors.
+LEAF_PENALTY = {"boosting": 0.0, "deep_boosting": 1.0}
 
 
 def regressor(name: str, settings: ModelSettings = DEFAULT_SETTINGS) -> Estimator:
@@ -81,9 +68,9 @@ def regressor(name: str, settings: ModelSettings = DEFAULT_SETTINGS) -> Estimato
             seed=settings.seed,
         )
     if name == "boosting":
-        return boosted(settings.boosting_rounds, settings.boosting_rate, settings.boosting_depth, settings)
+        return BoostedTrees(settings.boosting_rounds, settings.boosting_rate, settings.boosting_depth, LEAF_PENALTY[name])
     if name == "deep_boosting":
-        return boosted(settings.deep_rounds, settings.deep_rate, settings.deep_depth, settings)
+        return BoostedTrees(settings.deep_rounds, settings.deep_rate, settings.deep_depth, LEAF_PENALTY[name])
     if name == "linear":
         return LinearRegression(regParam=0.0, elasticNetParam=0.0, solver="auto", standardization=False)
     raise ValueError(f"unknown regressor {name!r}")

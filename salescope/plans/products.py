@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.errors import error_aggregates, rate_r2
 from salescope.operators import evaluation, features, models, sampling
+from salescope.operators.boosting import BoostedTrees
 from salescope.plans.modeling import compare_regressors
 from salescope.plans.sales import (
     lag_features_of,
@@ -51,26 +52,26 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _sales_regression(spark: SparkSession, folder: str):
+def _sales_regression(metrics: DataFrame):
     cols = ["AvgSales", "TotalQuantity", "OrderCount"]
-    rows = features.standardize(_metrics(spark, folder).dropna(how="any"), cols)
+    rows = features.standardize(metrics.dropna(how="any"), cols)
     return compare_regressors(_split(rows, 0.4), cols, ["TotalSales"], names=("linear",), percentage=True)
 
 
-def product_sales_regression(spark: SparkSession, folder: str) -> DataFrame:
+def product_sales_regression(spark: SparkSession, folder: str, metrics: DataFrame | None = None) -> DataFrame:
     """Least squares of product-month sales on scaled mean sales, units and line count.
 
     Scored on a 40% hash hold-out with seven error measures.  Sales = mean x count, so the
     fit is near perfect by construction.
     """
-    return _sales_regression(spark, folder).scores.select(
+    return _sales_regression(metrics or _metrics(spark, folder)).scores.select(
         "n_train", "n_test", "mae", "mse", "rmse", "r2", "mape", "mpe", "rmspe", "zero_actuals"
     )
 
 
 def actual_vs_predicted_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Actual against predicted total sales for every test row of the product sales regression."""
-    fit = _sales_regression(spark, folder)
+    fit = _sales_regression(_metrics(spark, folder))
     return models.predict(fit.fitted["linear", "TotalSales"], fit.test).select(
         "product_id", "category_id", "order_month", F.col("TotalSales").alias("actual"), F.col("prediction").alias("predicted")
     )
@@ -214,13 +215,14 @@ def seasonal_demand(
     folder: str,
     scenario: tuple[float, int] = (1.2, 8),
     settings: models.ModelSettings = models.DEFAULT_SETTINGS,
+    metrics: DataFrame | None = None,
 ) -> DataFrame:
     """Best of four regressors for sales and units from category and month; rated and applied.
 
     The best model has the least test MSE, ties in the order forest, boosting,
     deep_boosting, linear.
     """
-    rows = _split(_metrics(spark, folder), 0.2)
+    rows = _split(metrics or _metrics(spark, folder), 0.2)
     targets = ["TotalSales", "TotalQuantity"]
     cmp = compare_regressors(rows, ["category_id", "order_month"], targets, settings=settings)
     scores = cmp.scores.collect()
@@ -248,16 +250,14 @@ def seasonal_demand(
     return out.select("target", "best_model", "r2", rate_r2(F.col("r2")).alias("rating"), "category_id", "order_month", "prediction")
 
 
-def _ensemble_predictions(
-    spark: SparkSession, folder: str, category_id: float, settings: models.ModelSettings
-) -> DataFrame:
+def _ensemble_predictions(metrics: DataFrame, category_id: float, settings: models.ModelSettings) -> DataFrame:
     """Rows of one category scored by the four models fitted on those same rows.
 
     Products are one-hot encoded (all levels) beside the month.  The linear model uses
     the one-hot block without its last level: with an intercept the full block is
     collinear, and dropping a level leaves the least-squares fitted values unchanged.
     """
-    rows = features.product_one_hot(_metrics(spark, folder), category_id)
+    rows = features.product_one_hot(metrics, category_id)
     rows = rows.withColumn("TotalSales", F.col("TotalSales").cast("double")).withColumn(
         "order_month_d", F.col("order_month").cast("double")
     )
@@ -290,9 +290,10 @@ def predicted_sales_by_product(
     folder: str,
     category_id: float = 1.4,
     settings: models.ModelSettings = models.DEFAULT_SETTINGS,
+    metrics: DataFrame | None = None,
 ) -> DataFrame:
     """Per product of a category: each ensemble model's summed sales predictions and the total."""
-    scored = _ensemble_predictions(spark, folder, category_id, settings)
+    scored = _ensemble_predictions(metrics or _metrics(spark, folder), category_id, settings)
     sums = scored.groupBy("product_id").agg(
         *[F.sum(f"p_{n}").alias(n) for n in models.REGRESSORS]
     )
@@ -305,9 +306,13 @@ def ensemble_top_product(
     folder: str,
     category_id: float = 1.4,
     settings: models.ModelSettings = models.DEFAULT_SETTINGS,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
-    """The product whose summed predictions of the four models are highest (ties: lowest id)."""
-    totals = predicted_sales_by_product(spark, folder, category_id, settings)
+    """The product whose summed predictions of the four models are highest (ties: lowest id).
+
+    ``totals`` is a result of ``predicted_sales_by_product`` for the same category.
+    """
+    totals = totals or predicted_sales_by_product(spark, folder, category_id, settings)
     top = totals.orderBy(F.col("total").desc(), F.col("product_id").asc()).limit(1)
     return top.select(
         F.lit(float(category_id)).alias("category_id"), "product_id", F.col("total").alias("predicted_total")
@@ -396,13 +401,12 @@ TUNE_FEATURES = ["category_id", "order_month"]
 GRID_ROUNDS = (50, 100, 150)
 GRID_RATES = (0.05, 0.1, 0.2)
 GRID_DEPTHS = (3, 4, 5)
-BOOSTED_FAMILIES = ("boosting", "deep_boosting")
 RIDGE_ALPHA = 0.1
 
 
-def _tuning_rows(spark: SparkSession, folder: str) -> DataFrame:
+def _tuning_rows(metrics: DataFrame) -> DataFrame:
     """Product metrics with the 20% hash split, features scaled by the training rows."""
-    rows = _split(_metrics(spark, folder), 0.2).withColumn("TotalSales", F.col("TotalSales").cast("double"))
+    rows = _split(metrics, 0.2).withColumn("TotalSales", F.col("TotalSales").cast("double"))
     scaled = features.standardize(rows, TUNE_FEATURES, fit_on=rows.where(~F.col("is_test")))
     return cut_lineage(scaled)
 
@@ -418,11 +422,18 @@ def _selected(importances: list[tuple[str, float]]) -> list[str]:
     return [f for f, v in importances if v >= mean]
 
 
+def _kept(selection: DataFrame | None, train: DataFrame, settings: models.ModelSettings) -> list[str]:
+    if selection is None:
+        return _selected(_importances(train, settings))
+    kept = {r["feature"] for r in selection.where("kept").collect()}
+    return [f for f in TUNE_FEATURES if f in kept]
+
+
 def sales_feature_selection(
-    spark: SparkSession, folder: str, settings: models.ModelSettings = models.DEFAULT_SETTINGS
+    spark: SparkSession, folder: str, settings: models.ModelSettings = models.DEFAULT_SETTINGS, metrics: DataFrame | None = None
 ) -> DataFrame:
     """Forest importance of each sales feature; kept when at least the mean importance."""
-    train = _tuning_rows(spark, folder).where(~F.col("is_test"))
+    train = _tuning_rows(metrics or _metrics(spark, folder)).where(~F.col("is_test"))
     imp = _importances(train, settings)
     mean = sum(v for _, v in imp) / len(imp)
     return spark.createDataFrame(
@@ -437,9 +448,9 @@ def _ridge_model(train: DataFrame, cols: list[str]):
     return est.fit(data)
 
 
-def ridge_sales_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+def ridge_sales_coefficients(spark: SparkSession, folder: str, metrics: DataFrame | None = None) -> DataFrame:
     """Ridge (penalty 0.1, free intercept) coefficients on scaled category and month."""
-    train = _tuning_rows(spark, folder).where(~F.col("is_test"))
+    train = _tuning_rows(metrics or _metrics(spark, folder)).where(~F.col("is_test"))
     m = _ridge_model(train, TUNE_FEATURES)
     terms = [("intercept", float(m.intercept))] + [
         (c, float(v)) for c, v in zip(TUNE_FEATURES, m.coefficients.toArray())
@@ -447,19 +458,6 @@ def ridge_sales_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(terms, "term string, coefficient double")
 
 
-def grouped_rows(rows: DataFrame, feature_cols: list[str], label: str, by: list[str]) -> DataFrame:
-    """One row per feature vector (and ``by``): mean ``label``, row count ``n`` and the spread
-    ``within`` of the labels around their mean.
-
-    Squared-loss trees fitted to the means with ``n`` as weight equal those fitted to the rows.
-    """
-    made = rows.groupBy(*by, *feature_cols).agg(
-        F.avg(label).alias(label), F.count(label).cast("double").alias("n"), F.var_pop(label).alias("within")
-    )
-    # As many rows as feature vectors, so one partition spares every boosting round its scheduling.
-    return cut_lineage(models.assemble(made.coalesce(1), feature_cols))
-
-
 def grid_search(
     train: DataFrame,
     feature_cols: list[str],
@@ -468,65 +466,66 @@ def grid_search(
     rates=GRID_RATES,
     depths=GRID_DEPTHS,
     settings: models.ModelSettings = models.DEFAULT_SETTINGS,
-) -> list[tuple[int, float, int, float]]:
-    """Mean held-out R2 over hash folds for every (rounds, rate, depth), in grid order.
+) -> list[tuple[str, int, float, int, float]]:
+    """Family, rounds, rate, depth and mean held-out R2 over hash folds, in grid order.
 
     Boosting is sequential, so the model after r rounds is a prefix of the one after
-    max(rounds).  Each (rate, depth, fold) is fitted once with the most rounds, and
-    ``evaluateEachIteration`` gives the held-out error after every round in one pass.  Rows
-    with equal features are fitted and scored as one weighted row; the spread inside each
-    group is added back to the held-out error.
+    max(rounds): each family, rate, depth and fold is fitted once and scored after each of
+    ``rounds``.  Rows with equal features are scored as one; the spread inside each group is
+    added back to the held-out error.
     """
+    rounds = sorted(rounds)
     ranked = sampling.rank_by_draw(train, PRODUCT_KEY, 42).withColumn("fold", (F.col("_rank") % folds).cast("int"))
     ranked = cut_lineage(ranked.select("fold", *feature_cols, "TotalSales"))
-    dealt = grouped_rows(ranked, feature_cols, "TotalSales", ["fold"])
-    total = {r["fold"]: r["v"] for r in ranked.groupBy("fold").agg(F.var_pop("TotalSales").alias("v")).collect()}
-    within = {r["fold"]: r["v"] for r in dealt.groupBy("fold").agg((F.sum(F.col("n") * F.col("within")) / F.sum("n")).alias("v")).collect()}
-    jobs = [(rate, depth, k) for rate in rates for depth in depths for k in sorted(total)]
-
-    def held_out_errors(job):
-        rate, depth, k = job
-        booster = models.boosted(max(rounds), rate, depth, settings).setLabelCol("TotalSales").setWeightCol("n")
-        model = booster.fit(dealt.where(F.col("fold") != k))
-        return job, model.evaluateEachIteration(dealt.where(F.col("fold") == k), "squared")
-
-    with ThreadPoolExecutor(max_workers=max(1, 2 * settings.parallelism)) as pool:
-        traces = dict(pool.map(held_out_errors, jobs))
-
-    def r2(mse: float, k: int) -> float:
-        if not total[k]:
-            return 1.0 if mse == 0 else 0.0
-        return 1.0 - mse / total[k]
-
+    spread = F.var_pop("TotalSales") * F.count("TotalSales")
+    grouped = ranked.groupBy("fold", *feature_cols).agg(
+        F.avg("TotalSales").alias("TotalSales"), F.count("TotalSales").cast("double").alias("n"), spread.alias("within")
+    )
+    grouped = cut_lineage(models.assemble(grouped.coalesce(1), feature_cols))
+    total = {r["fold"]: r["v"] for r in ranked.groupBy("fold").agg(spread.alias("v")).collect()}
+    jobs = [(f, rate, depth, k) for f in models.LEAF_PENALTY for rate in rates for depth in depths for k in sorted(total)]
+
+    def held_out(job) -> tuple:
+        family, rate, depth, k = job
+        trees = BoostedTrees(rounds[-1], rate, depth, models.LEAF_PENALTY[family]).setLabelCol("TotalSales").setWeightCol("n")
+        model = trees.fit(grouped.where(F.col("fold") != k))
+        scored = grouped.where(F.col("fold") == k).withColumn("p", model.after_rounds(rounds))
+        missed = [F.sum(F.col("n") * (F.col("TotalSales") - F.col("p")[i]) ** 2 + F.col("within")) for i in range(len(rounds))]
+        return job, [1.0 - e / total[k] if total[k] else float(e == 0) for e in scored.agg(*missed).first()]
+
+    with ThreadPoolExecutor(max_workers=max(1, settings.parallelism)) as pool:
+        traces = dict(pool.map(held_out, jobs))
     return [
-        (r, rate, depth, sum(r2(traces[(rate, depth, k)][r - 1] + within[k], k) for k in total) / len(total))
-        for r in rounds
+        (family, r, rate, depth, sum(traces[family, rate, depth, k][i] for k in total) / len(total))
+        for family in models.LEAF_PENALTY
+        for i, r in enumerate(rounds)
         for rate in rates
         for depth in depths
     ]
 
 
-def _grid_table(spark: SparkSession, results, families=BOOSTED_FAMILIES) -> DataFrame:
-    rows = []
-    for fam in families:
-        best = max(range(len(results)), key=lambda i: (results[i][3], -i))
-        for i, (r, rate, depth, score) in enumerate(results):
-            rows.append((fam, r, rate, depth, score, i == best))
+def _grid_table(spark: SparkSession, results: list[tuple]) -> DataFrame:
+    best = {max((r for r in results if r[0] == family), key=lambda r: r[4]) for family in models.LEAF_PENALTY}
     return spark.createDataFrame(
-        rows, "family string, rounds int, learning_rate double, max_depth int, mean_r2 double, best boolean"
+        [(*r, r in best) for r in results],
+        "family string, rounds int, learning_rate double, max_depth int, mean_r2 double, best boolean",
     )
 
 
 def boosted_grid_search(
-    spark: SparkSession, folder: str, settings: models.ModelSettings = models.DEFAULT_SETTINGS
+    spark: SparkSession,
+    folder: str,
+    settings: models.ModelSettings = models.DEFAULT_SETTINGS,
+    metrics: DataFrame | None = None,
+    selection: DataFrame | None = None,
 ) -> DataFrame:
-    """Five-fold cross-validated R2 of boosted sales models over the 27-point grid.
+    """Five-fold cross-validated R2 of two families of boosted sales models over the 27-point grid.
 
-    MLlib's boosting has no leaf-weight penalty, so both families fit the same model
-    and their rows agree; each grid point is fitted once and reported for both.
+    ``deep_boosting`` penalises leaf weights, ``boosting`` does not.  ``selection`` is a result of
+    ``sales_feature_selection`` on the same tables; without it the features are selected here.
     """
-    train = _tuning_rows(spark, folder).where(~F.col("is_test"))
-    return _grid_table(spark, grid_search(train, _selected(_importances(train, settings)), settings=settings))
+    train = _tuning_rows(metrics or _metrics(spark, folder)).where(~F.col("is_test"))
+    return _grid_table(spark, grid_search(train, _kept(selection, train, settings), settings=settings))
 
 
 def tuned_sales_models(
@@ -534,28 +533,31 @@ def tuned_sales_models(
     folder: str,
     settings: models.ModelSettings = models.DEFAULT_SETTINGS,
     grid: DataFrame | None = None,
+    metrics: DataFrame | None = None,
+    selection: DataFrame | None = None,
 ) -> DataFrame:
     """Test R2 of the tuned boosted models, least squares and ridge on the selected features.
 
-    ``grid`` is a result of ``boosted_grid_search`` on the same tables; without it the grid is
-    searched here.
+    ``grid`` is a result of ``boosted_grid_search`` on the same tables and ``selection`` one of
+    ``sales_feature_selection``; without them both are found here.
     """
-    rows = _tuning_rows(spark, folder)
+    rows = _tuning_rows(metrics or _metrics(spark, folder))
     train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
-    selected = _selected(_importances(train, settings))
+    selected = _kept(selection, train, settings)
     if grid is None:
         grid = _grid_table(spark, grid_search(train, selected, settings=settings))
     best = {r["family"]: (r["rounds"], r["learning_rate"], r["max_depth"]) for r in grid.where("best").collect()}
-    grouped = grouped_rows(train, selected, "TotalSales", [])
-    fitted = {}
-    for setting in set(best.values()):
-        fitted[setting] = models.boosted(*setting, settings).setLabelCol("TotalSales").setWeightCol("n").fit(grouped)
-    linear = models.regressor("linear", settings).setLabelCol("TotalSales").fit(models.assemble(train, selected))
+    train_rows = models.assemble(train, selected)
+    fitted = {
+        family: BoostedTrees(*setting, models.LEAF_PENALTY[family]).setLabelCol("TotalSales").fit(train_rows)
+        for family, setting in best.items()
+    }
+    linear = models.regressor("linear", settings).setLabelCol("TotalSales").fit(train_rows)
     test_rows = models.assemble(test, selected)
 
     def r2_of(model) -> float:
         return evaluation.score_regression(models.predict(model, test_rows), "TotalSales").first()["r2"]
 
-    out = [(family, r2_of(fitted[setting]), *setting) for family, setting in best.items()]
+    out = [(family, r2_of(fitted[family]), *setting) for family, setting in best.items()]
     out += [("linear", r2_of(linear), None, None, None), ("ridge", r2_of(_ridge_model(train, selected)), None, None, None)]
     return spark.createDataFrame(out, "model string, r2 double, rounds int, learning_rate double, max_depth int")

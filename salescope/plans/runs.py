@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope.plans import customers, products, sales, segments, workforce
-from salescope.session import cut_lineage, write_table
+from salescope.session import write_table
 
 Step = tuple[str, Callable[[SparkSession, str], DataFrame]]
 
@@ -39,25 +39,18 @@ SALES_MODEL_STEPS: list[Step] = [
     ("target_attainment_probability", workforce.target_attainment_probability),
 ]
 
-PRODUCT_SELECTION_STEPS: list[Step] = [
-    ("product_month_metrics", sales.product_month_metrics),
-    ("product_sales_regression", products.product_sales_regression),
-    ("seasonal_demand", products.seasonal_demand),
-    ("best_seller_by_sales", sales.best_seller_by_sales),
-    ("best_seller_by_quantity", sales.best_seller_by_quantity),
-    ("predicted_sales_by_product", products.predicted_sales_by_product),
-    ("ensemble_top_product", products.ensemble_top_product),
-    ("sales_feature_selection", products.sales_feature_selection),
-    ("ridge_sales_coefficients", products.ridge_sales_coefficients),
-]
 
+def run_steps(spark: SparkSession, folder: str, steps: list[Step], done: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Run ``steps`` in order, writing each result; returns the run log.
 
-def run_steps(spark: SparkSession, folder: str, steps: list[Step]) -> DataFrame:
-    """Run ``steps`` in order, writing each result; returns the run log."""
+    ``done`` receives the written tables by name, for later steps to read.
+    """
     log = []
     for name, job in steps:
         start = time.time()
         table = write_table(job(spark, folder), f"run_{name}")
+        if done is not None:
+            done[name] = table
         rows = table.count()
         path = table.inputFiles()[0].rsplit("/", 1)[0] if rows else ""
         log.append((len(log) + 1, name, path, rows, round(time.time() - start, 3)))
@@ -73,15 +66,26 @@ def sales_model_run(spark: SparkSession, folder: str) -> DataFrame:
 def product_model_selection_run(spark: SparkSession, folder: str) -> DataFrame:
     """The product batch run: metrics, baseline, best model, best sellers, ensemble, tuning.
 
-    The tuned models take their settings from the grid search step before them.
+    Every step takes what it can from the tables of those before it: all models the metrics, the
+    top product the ensemble's totals, the grid search and the tuned models the selected features.
     """
-    found = []
-
-    def search(spark: SparkSession, folder: str) -> DataFrame:
-        found.append(cut_lineage(products.boosted_grid_search(spark, folder)))
-        return found[-1]
-
-    def tune(spark: SparkSession, folder: str) -> DataFrame:
-        return products.tuned_sales_models(spark, folder, grid=found[-1])
-
-    return run_steps(spark, folder, [*PRODUCT_SELECTION_STEPS, ("boosted_grid_search", search), ("tuned_sales_models", tune)])
+    done: dict[str, DataFrame] = {}
+
+    def after(job: Callable[..., DataFrame], **sources: str) -> Callable[[SparkSession, str], DataFrame]:
+        return lambda spark, folder: job(spark, folder, **{k: done[step] for k, step in sources.items()})
+
+    metrics, selection = "product_month_metrics", "sales_feature_selection"
+    steps = [
+        (metrics, sales.product_month_metrics),
+        ("product_sales_regression", after(products.product_sales_regression, metrics=metrics)),
+        ("seasonal_demand", after(products.seasonal_demand, metrics=metrics)),
+        ("best_seller_by_sales", sales.best_seller_by_sales),
+        ("best_seller_by_quantity", sales.best_seller_by_quantity),
+        ("predicted_sales_by_product", after(products.predicted_sales_by_product, metrics=metrics)),
+        ("ensemble_top_product", after(products.ensemble_top_product, totals="predicted_sales_by_product")),
+        (selection, after(products.sales_feature_selection, metrics=metrics)),
+        ("ridge_sales_coefficients", after(products.ridge_sales_coefficients, metrics=metrics)),
+        ("boosted_grid_search", after(products.boosted_grid_search, metrics=metrics, selection=selection)),
+        ("tuned_sales_models", after(products.tuned_sales_models, grid="boosted_grid_search", metrics=metrics, selection=selection)),
+    ]
+    return run_steps(spark, folder, steps, done)

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from salescope.operators import models, sampling
+from salescope.operators.boosting import BoostedTrees
 from salescope.plans import products
 
 
@@ -15,14 +16,15 @@ def test_grid_scores_equal_fits_on_single_rows(spark):
     rows = [(i, m, c, s + 8 * c + (m > 6) * 20) for i, m, c, s in rows]
     train = spark.createDataFrame(rows, "product_id long, order_month int, category_id double, TotalSales double").cache()
     found = products.grid_search(train, ["category_id", "order_month"], folds=2, rounds=(2, 5), rates=(0.2,), depths=(2,))
-    assert [f[:3] for f in found] == [(2, 0.2, 2), (5, 0.2, 2)]
+    assert [f[:4] for f in found] == [(f, r, 0.2, 2) for f in ("boosting", "deep_boosting") for r in (2, 5)]
+    assert all(plain[4] != penalised[4] for plain, penalised in zip(found[:2], found[2:]))
 
     ranked = sampling.rank_by_draw(train, products.PRODUCT_KEY, 42).withColumn("fold", F.col("_rank") % 2)
     data = models.assemble(ranked, ["category_id", "order_month"]).cache()
-    for rounds, _, _, score in found:
+    for family, rounds, _, _, score in found:
         each = []
         for k in (0, 1):
-            model = models.boosted(rounds, 0.2, 2).setLabelCol("TotalSales").fit(data.where(F.col("fold") != k))
+            model = BoostedTrees(rounds, 0.2, 2, models.LEAF_PENALTY[family]).setLabelCol("TotalSales").fit(data.where(F.col("fold") != k))
             held = models.predict(model, data.where(F.col("fold") == k)).select("TotalSales", "prediction").toPandas()
             y, p = held["TotalSales"], held["prediction"]
             each.append(1 - ((y - p) ** 2).sum() / ((y - y.mean()) ** 2).sum())

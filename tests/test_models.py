@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salescope.functions.errors import rate_r2
+from salescope.operators.boosting import BoostedTrees
 from salescope.operators import evaluation, models
 
 
@@ -58,13 +59,11 @@ def test_prefix_rounds_equal_direct_fits(spark):
         spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)], "x double, y double"), ["x"]
     ).cache()
     train, test = df.limit(200), df.exceptAll(df.limit(200))
-    full = models.boosted(12, 0.1, 2).setLabelCol("y").fit(train)
-    trace = full.evaluateEachIteration(test, "squared")
-    for r in (4, 12):
-        direct = models.boosted(r, 0.1, 2).setLabelCol("y").fit(train)
-        scored = models.predict(direct, test)
-        mse = scored.agg(F.avg((F.col("y") - F.col("prediction")) ** 2)).first()[0]
-        assert abs(mse - trace[r - 1]) < 1e-9 * max(1.0, mse)
+    full = BoostedTrees(12, 0.1, 2).setLabelCol("y").fit(train)
+    for i, r in enumerate((4, 12)):
+        direct = BoostedTrees(r, 0.1, 2).setLabelCol("y").fit(train)
+        scored = models.predict(direct, test.withColumn("staged", full.after_rounds([4, 12])[i]))
+        assert scored.agg(F.max(F.abs(F.col("staged") - F.col("prediction")))).first()[0] < 1e-9
 
 
 def test_forest_predictions_inside_training_range(linear_data):
