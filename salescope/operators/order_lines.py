@@ -41,6 +41,20 @@ def current_order_lines(orders: DataFrame) -> DataFrame:
     return distinct.withColumn("_latest", latest).where(keep).select(*ORDER_COLUMNS)
 
 
+def merge_order_lines(stored: DataFrame, landed: DataFrame) -> DataFrame:
+    """Current lines after ``landed`` rows meet the ``stored`` current lines, with what changed.
+
+    ``change`` is 0 for a line that stays, 1 for a new one and -1 for a stored one that a
+    correction replaces.  Equal to ``current_order_lines`` of all rows that ever landed.
+    """
+    rows = stored.select(*ORDER_COLUMNS, F.lit(True).alias("_was")).unionByName(landed.select(*ORDER_COLUMNS, F.lit(False).alias("_was")))
+    distinct = rows.repartition("order_id_number").groupBy(*ORDER_COLUMNS).agg(F.max("_was").alias("_was"))
+    latest = F.max("loaded_at").over(Window.partitionBy(*LINE_KEY))
+    counts = F.col("product_id").isNull() | (F.col("loaded_at") == F.col("_latest"))
+    change = F.when(counts, F.when(F.col("_was"), 0).otherwise(1)).when(F.col("_was"), -1)
+    return distinct.withColumn("_latest", latest).select(*ORDER_COLUMNS, change.alias("change")).where(F.col("change").isNotNull())
+
+
 def lateness_micros() -> Column:
     """Microseconds from order date to landing."""
     return F.timestamp_diff("MICROSECOND", F.col("order_date"), F.col("loaded_at"))

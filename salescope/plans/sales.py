@@ -13,6 +13,7 @@ from salescope.operators import features, joins, order_lines, profile, sampling
 from salescope.session import work_path, write_table
 from salescope.sources.order_sheets import TYPED_COLUMNS, land_order_sheets
 from salescope.sources.tables import SalesTables, read_order_text
+from salescope.streaming.order_lines import OrderLinesSink, read_order_lines
 
 
 def _lines(t: SalesTables) -> DataFrame:
@@ -35,16 +36,12 @@ def product_metrics_of(t: SalesTables) -> DataFrame:
 def current_order_lines(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """Order lines with exact repeats dropped and later corrections applied.
 
-    With ``table_path`` the landed rows are merged into the order-lines table there, which a
-    stream may feed too, and the whole table's current lines come back.
+    The landed rows are merged into the order-lines table at ``table_path``, which a stream may
+    feed too; without a path, into a new one in the work folder.  The whole table comes back.
     """
-    orders = SalesTables.read(spark, folder).orders
-    if table_path is None:
-        return order_lines.current_order_lines(orders)
-    from salescope.streaming.order_lines import OrderLinesSink, read_order_lines
-
-    OrderLinesSink(table_path).merge(orders)
-    return read_order_lines(spark, table_path)
+    sink = OrderLinesSink(table_path or work_path(spark, "order_lines"))
+    sink.merge(SalesTables.read(spark, folder).orders)
+    return read_order_lines(spark, sink.table_path)
 
 
 def late_order_lines(spark: SparkSession, folder: str) -> DataFrame:

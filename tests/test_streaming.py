@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -10,11 +11,11 @@ from pyspark.sql import functions as F
 
 from salescope.operators.order_lines import current_order_lines
 from salescope.plans import sales
-from salescope.sources.tables import read_orders
+from salescope.sources.tables import ORDER_SCHEMA, read_orders
 from salescope.streaming.order_lines import (
+    CustomerTotalsSink,
     OrderLinesSink,
     compact,
-    customer_totals,
     read_order_lines,
     run_order_stream,
 )
@@ -52,7 +53,7 @@ def test_stream_with_restart_retracts_corrections(spark, odd_dir):
     orders = read_orders(spark, odd_dir)
     scratch = tempfile.mkdtemp(prefix="stream-")
     landing, ck = os.path.join(scratch, "landing"), os.path.join(scratch, "ck")
-    sink = OrderLinesSink(os.path.join(scratch, "lines"))
+    sink = CustomerTotalsSink(os.path.join(scratch, "lines"), os.path.join(scratch, "totals"))
     cut = orders.agg(F.expr("percentile_approx(loaded_at, 0.5)")).first()[0]
     staging = os.path.join(scratch, "staging")
     _publish(orders.where(F.col("loaded_at") <= cut), staging, landing, "first")
@@ -66,7 +67,7 @@ def test_stream_with_restart_retracts_corrections(spark, odd_dir):
         .groupBy("customer_id")
         .agg(F.coalesce(F.sum("sales"), F.lit(0.0)).alias("s"), F.count(F.lit(1)).alias("n"))
     )
-    got = customer_totals(read_order_lines(spark, sink.table_path)).join(want, "customer_id", "full")
+    got = sink.read(spark).join(want, "customer_id", "full")
     assert got.where("s IS NULL OR sales IS NULL OR abs(sales - s) > 1e-6 OR lines != n").count() == 0
 
 
@@ -80,6 +81,22 @@ def test_replay_and_uri_paths_keep_all_rows(spark, odd_dir):
     assert _same(read_order_lines(spark, sink.table_path), current_order_lines(orders))
 
 
+def test_a_merge_rewrites_only_the_months_it_touches(spark):
+    # Made-up lines: a correction of the January one, then a new one in March.
+    day = dt.datetime
+    line = lambda order, month, sales, loaded: (order, 1, 1, day(2023, month, 5), sales, 1, f"f{loaded}", order, day(2023, 6, loaded))
+    sink = CustomerTotalsSink("file://" + os.path.join(tempfile.mkdtemp(prefix="m-"), "lines"), tempfile.mkdtemp(prefix="t-"))
+    for epoch, rows in enumerate([[line(1, 1, 10.0, 1), line(2, 2, 5.0, 1)], [line(1, 1, 7.0, 2)], [line(3, 3, 1.0, 3)], [line(1, 1, 10.0, 1)]]):
+        sink(spark.createDataFrame(rows, ORDER_SCHEMA), epoch)
+        total = sink.read(spark).first()
+        assert (total.sales, total.lines) == [(15.0, 2), (12.0, 2), (13.0, 3), (13.0, 3)][epoch]
+    table = OrderLinesSink(sink.table_path).table
+    versions = table.versions(spark)
+    held = {month - 2023 * 12 + 1: versions.index(version) for month, (version, _) in table.months(spark).items()}
+    assert held == {1: 3, 2: 0, 3: 2}
+    assert "Exchange" not in read_order_lines(spark, sink.table_path)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_merging_again_into_a_named_table_changes_nothing(spark, odd_dir):
     table = "file://" + os.path.join(tempfile.mkdtemp(prefix="uri-"), "lines")
     once = sales.current_order_lines(spark, odd_dir)
