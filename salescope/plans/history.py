@@ -1,19 +1,17 @@
 """The published sales history: landed order lines and text sheets in one table by month.
 
-Every run writes a whole new version beside the earlier ones and then announces it, so readers
-never see half a version and a repeated run changes nothing they see.
+A run replaces only the months whose lines changed since the last one.
 """
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators import joins, order_lines
 from salescope.plans.sales import ingest_order_sheets
 from salescope.session import work_path
+from salescope.sources.monthly import MonthlyTable, digests_by_month, month_of
 from salescope.sources.tables import SalesTables
 
 
@@ -29,25 +27,22 @@ def history_lines(spark: SparkSession, folder: str) -> DataFrame:
     return joins.sales_fact(landed.unionByName(typed), t.customers, t.products, t.categories, keep=("from_sheet",))
 
 
-def read_sales_history(spark: SparkSession, path: str) -> DataFrame:
-    """The newest announced version of the history at ``path``, partitioned by year and month."""
-    version = spark.read.schema("version long").parquet(f"{path}/versions").agg(F.max("version")).first()[0]
-    stored = spark.read.parquet(f"{path}/lines-{version}")
-    return stored.withColumns({c: F.col(c).cast("int") for c in ("year", "month")})
-
-
 def publish_sales_history(spark: SparkSession, folder: str, history_path: str | None = None) -> DataFrame:
     """Store the joined lines of both sources by calendar month; returns what each month holds.
 
-    Lines without a date are stored under a null month.  ``history_path`` names the history to
-    add a version to; without it a new one is made in the work folder.
+    Lines without a date have a month of their own.  ``history_path`` names the history to bring
+    up to date; without it a new one is made in the work folder.
     """
-    path = history_path or work_path(spark, "sales_history")
-    lines = history_lines(spark, folder).withColumns({"year": F.year("order_date"), "month": F.month("order_date")})
-    version = time.time_ns()
-    lines.hint("rebalance", "year", "month").write.partitionBy("year", "month").parquet(f"{path}/lines-{version}")
-    spark.createDataFrame([(version,)], "version long").coalesce(1).write.mode("append").parquet(f"{path}/versions")
-    return read_sales_history(spark, path).groupBy("year", "month").agg(
+    lines = history_lines(spark, folder)
+    table = MonthlyTable(history_path or work_path(spark, "sales_history"), lines.schema)
+    month = month_of(F.col("order_date"))
+    found = digests_by_month(lines, month)
+    stored = table.months(spark)
+    changed = {m: d for m, d in found.items() if m not in stored or stored[m][1] != d}
+    if changed or stored.keys() - found.keys():
+        table.replace(lines.where(month.isin(list(changed))), month, changed, stored.keys() - found.keys())
+    dated = table.read(spark).withColumns({"year": F.year("order_date"), "month": F.month("order_date")})
+    return dated.groupBy("year", "month").agg(
         F.count(F.when(~F.col("from_sheet"), 1)).alias("landed_lines"),
         F.count(F.when(F.col("from_sheet"), 1)).alias("sheet_lines"),
         F.countDistinct("order_id_number").alias("orders"),

@@ -83,7 +83,9 @@ class ChangeSums:
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The stored sums with the ``version`` of their merge."""
-        return spark.read.schema(StructType([*schema.fields]).add("version", "long")).parquet(f"{self.path}/sums")
+        schema = StructType([*schema.fields]).add("version", "long")
+        stored = read_if_written(spark, f"{self.path}/sums", schema)
+        return spark.createDataFrame([], schema) if stored is None else stored
 
 
 def run_order_stream(

@@ -11,6 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from salescope.operators.models import ModelSettings
+from salescope.sources.monthly import MonthlyTable
 from salescope.plans import customers, history, products, sales, segments
 
 QUICK = ModelSettings(forest_trees=3, forest_depth=4, boosting_rounds=2, deep_rounds=2)
@@ -67,15 +68,28 @@ def test_kept_forests_forecast_like_fresh_ones(spark, small_dir):
     assert kept["predicted_sales"].to_numpy() == pytest.approx(fresh["predicted_sales"].to_numpy(), rel=0.5)
 
 
-def test_history_is_stable_over_runs(spark, odd_dir):
-    path = os.path.join(tempfile.mkdtemp(prefix="history-"), "sales")
-    keys = ["year", "month"]
-    first = history.publish_sales_history(spark, odd_dir, f"file://{path}").orderBy(keys).collect()
-    stored = history.read_sales_history(spark, path).count()
-    assert history.publish_sales_history(spark, odd_dir, f"file://{path}").orderBy(keys).collect() == first
-    assert history.read_sales_history(spark, path).count() == stored
+def test_history_rewrites_only_changed_months(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="history-")
+    path, keys = f"file://{root}/sales", ["year", "month"]
+    first = history.publish_sales_history(spark, odd_dir, path).orderBy(*keys).collect()
+    table = MonthlyTable(path, history.history_lines(spark, odd_dir).schema)
+    held = table.months(spark)
+    assert len(held) == len(first)
     assert sum(r["landed_lines"] for r in first) == sales.sales_fact(spark, odd_dir).count()
-    assert sum(r["landed_lines"] + r["sheet_lines"] for r in first) == stored
+    assert history.publish_sales_history(spark, odd_dir, path).orderBy(*keys).collect() == first
+    assert table.months(spark) == held
+    # The same tables without the lines that one file landed.
+    for name in ("order_sheet_text", "shop_customers", "shop_products", "shop_categories"):
+        os.symlink(os.path.join(odd_dir, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
+    orders = spark.read.parquet(os.path.join(odd_dir, "shop_orders.parquet"))
+    one = orders.where("order_date is not null").agg(F.min("order_date")).first()[0]
+    orders.where(F.coalesce(F.col("order_date") != one, F.lit(True))).write.parquet(f"{root}/shop_orders.parquet")
+    again = history.publish_sales_history(spark, root, path)
+    renewed = {m for m, at in table.months(spark).items() if held[m] != at}
+    assert renewed <= {one.year * 12 + one.month - 1} and len(held) - len(table.months(spark)) + len(renewed) <= 1
+    fresh = history.publish_sales_history(spark, root)
+    assert again.exceptAll(fresh).count() == 0 and fresh.exceptAll(again).count() == 0
+
 
 
 def test_ward_groups_have_a_silhouette(spark, small_dir):
