@@ -3,8 +3,12 @@
 Generous patterns propose spans, many of which overlap.  Spans of strict formats (a card
 number with a right check digit, say) are always personal data.  They also teach the rest:
 boosted trees learn from them what format and context personal data has, and so find it where
-the strict format is broken, as in a phone number without its country code.  A threshold for
-each kind keeps the share of wrong redactions below a stated limit.
+the strict format is broken, as in a phone number without its country code.
+
+A candidate outside all strict spans is not known to be harmless, only unlabelled.  The trees
+thus learn the chance that a candidate is labelled; divided by its mean over labelled ones of the
+kind, this is the chance that it is personal data.  A threshold for each kind keeps the expected
+share of wrong redactions below a stated limit.
 """
 
 from __future__ import annotations
@@ -30,7 +34,11 @@ PATTERNS = {
 }
 BASE_KINDS = ["email", "ip", "card", "phone"]
 #: Words before a number or address that often announce personal data.
-CUES = r"(?i)(phone|tel|call|mobile|fax|e-?mail|contact|card|visa|account|passport)\W*$"
+CUES = r"(?i)\b(phone|telephone|tel|call|reach|ring|dial|text|sms|mobile|cell|fax|e-?mail|mail|contact|card|visa|account|passport)\b[^0-9]*$"
+#: Words before the numbers of things.
+CODES = r"(?i)\b(part|item|order|invoice|ref|reference|model|serial|sku|version|build|id|no|nr|code)\b[^0-9]*$"
+#: A country code belongs to the number, not to the words before it.
+COUNTRY_CODE = r"\+[0-9][\x20().0-9-]*$"
 
 
 def _passes(kind: Column, match: Column) -> Column:
@@ -52,7 +60,8 @@ def _check_digit(match: Column) -> Column:
 
 def _features() -> dict[str, Column]:
     """Format and context of a candidate as numbers."""
-    match, before, after = F.col("match"), F.col("before"), F.col("after")
+    match, after = F.col("match"), F.col("after")
+    before = F.regexp_replace("before", COUNTRY_CODE, "")
     count = lambda pattern: F.regexp_count(match, F.lit(pattern))
     return {
         "chars": F.char_length(match),
@@ -66,14 +75,16 @@ def _features() -> dict[str, Column]:
         "glued_before": before.rlike(r"[\p{L}0-9_/]$").cast("int"),
         "glued_after": after.rlike(r"^[\p{L}0-9_/]").cast("int"),
         "cue": before.rlike(CUES).cast("int"),
-        "assigned": before.rlike(r"[:=]\s*[\"']?$").cast("int"),
+        "code": before.rlike(CODES).cast("int"),
+        "assigned": (before.rlike(r"[:=]\s*[\"']?$") & ~before.rlike(CUES)).cast("int"),
     }
 
 
 def _thresholds(scored: DataFrame, precision: float) -> dict[str, float]:
-    """For each kind the lowest score above which at least ``precision`` of the candidates are
-    personal data; kinds that never reach it are missing."""
-    bins = scored.groupBy("kind", F.floor(F.col("p") * 100).alias("bin")).agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("right"))
+    """For each kind the lowest chance ``p`` above which at least ``precision`` of the candidates
+    are expected to be personal data; kinds that never reach it are missing."""
+    right = F.when(F.col("label") == 1, 1.0).otherwise(F.col("p"))
+    bins = scored.groupBy("kind", F.floor(F.col("p") * 100).alias("bin")).agg(F.count(F.lit(1)).alias("n"), F.sum(right).alias("right"))
     chosen: dict[str, float] = {}
     seen: dict[str, tuple[int, float]] = {}
     for r in bins.orderBy("kind", F.desc("bin")).collect():
@@ -84,8 +95,16 @@ def _thresholds(scored: DataFrame, precision: float) -> dict[str, float]:
     return chosen
 
 
+def _per_kind(values: dict[str, float], other: float) -> Column:
+    chosen = F.lit(other)
+    for kind, value in values.items():
+        chosen = F.when(F.col("kind") == kind, value).otherwise(chosen)
+    return chosen
+
+
 def _score_candidates(candidates: DataFrame, precision: float, max_rows: int, rounds: int) -> tuple[DataFrame, dict[str, float]]:
-    """Candidates (kind, match, before, after, label) with the probability ``p``, and thresholds.
+    """Candidates (kind, match, before, after, label) with the chance ``p`` of being personal
+    data, and thresholds.  Label 0 means unlabelled.
 
     The trees learn from at most about ``max_rows / 2`` candidates.  All others set the
     thresholds, so a kind that is rare in a large corpus gets one too.
@@ -102,7 +121,10 @@ def _score_candidates(candidates: DataFrame, precision: float, max_rows: int, ro
         return made.withColumn("p", F.lit(0.0)).drop("features", "tests"), {}
     model = GBTClassifier(labelCol="label", maxIter=rounds, maxDepth=4, seed=7).fit(training)
     scored = model.transform(made).withColumn("p", vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
-    scored = write_table(scored, "scored-candidates")
+    scored = write_table(scored, "labelled-chances")
+    labelled = {r[0]: r[1] for r in scored.filter("tests and label = 1").groupBy("kind").agg(F.avg("p")).collect()}
+    scored = scored.withColumn("p", F.least(F.lit(1.0), F.col("p") / _per_kind(labelled, 1.0)))
+    scored = scored.withColumn("p", F.when(F.col("kind").isin(list(labelled)), F.col("p")).otherwise(0.0))
     return scored.drop("tests"), _thresholds(scored.filter("tests"), precision)
 
 
@@ -120,12 +142,12 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     proposed = ~F.col("kind").isin(BASE_KINDS)
     distinct = found.filter(proposed).groupBy(place).agg(F.max(F.col("covered").cast("int")).alias("label"))
     scored, thresholds = _score_candidates(write_table(distinct, "distinct-candidates"), precision, max_rows, rounds)
-    least = F.lit(2.0)
-    for kind, value in thresholds.items():
-        least = F.when(F.col("kind") == kind, value).otherwise(least)
-    chosen = scored.filter(F.col("p") >= least).select(*[F.col(c).alias(f"_{c}") for c in place], "p")
+    chosen = scored.filter(F.col("p") >= _per_kind(thresholds, 2.0)).select(*[F.col(c).alias(f"_{c}") for c in place], "p")
     same = [F.col(c) == F.col(f"_{c}") for c in place]
-    joined = found.join(chosen, [proposed & ~F.col("covered"), *same], "left")
+    # Only open candidates look for their score; rows without one would all meet at a null key.
+    is_open = F.coalesce(proposed & ~F.col("covered"), F.lit(False))
+    joined = found.filter(is_open).join(chosen, same, "left").select(*found.columns, "p")
+    joined = joined.unionByName(found.filter(~is_open).withColumn("p", F.lit(None).cast("double")))
     personal = F.col("strict") | F.col("p").isNotNull()
     only = lambda name: F.when(personal, F.col(name)).alias(name)
     return joined.select("row_id", "doc_id", "text_key", only("kind"), only("start"), only("end"), F.when(F.col("strict"), 1.0).otherwise(F.col("p")).alias("p"))

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -47,11 +48,11 @@ class TokenCounter:
             total += n
         return total
 
-    def leaves(self, text: str, start: int = 0, stop_at: set[int] | frozenset[int] = frozenset()) -> tuple[list[int], list[int], int]:
-        """Leaf starts and counts from ``start`` to the first border in ``stop_at`` or the end."""
+    def leaves(self, text: str, start: int = 0, stops: Callable[[int], bool] | None = None) -> tuple[list[int], list[int], int]:
+        """Leaf starts and counts from ``start`` to the first pre-token that ``stops`` or the end."""
         starts, counts, run, begin, end = [], [], [], start, start
         for m in self.split.finditer(text, start):
-            if m.start() in stop_at:
+            if stops is not None and stops(m.start()):
                 break
             if len(run) == LEAF_PRE_TOKENS:
                 starts.append(begin)
@@ -77,52 +78,84 @@ def tree_sums(counts: list[int]) -> np.ndarray:
     return sums
 
 
-def replace_leaves(sums: np.ndarray, n_leaves: int, first: int, last: int, counts: list[int]) -> np.ndarray:
-    """The tree after ``counts`` took the place of the leaves first .. last.
+def changed_sums(sums: np.ndarray, counts: list[int], old: int) -> np.ndarray:
+    """The tree over new leaf counts, from that over ``old`` leaves.
 
-    Sums above changed leaves are added up again; a changed number of leaves moves the leaves
-    behind the edit, whose counts are kept.
+    With as many leaves as before, only the sums above changed ones are added up again.
     """
     width = len(sums) // 2
-    if len(counts) != last - first:
-        old = sums[width : width + n_leaves]
-        return tree_sums([*old[:first], *counts, *old[last:]])
-    sums[width + first : width + last] = counts
-    low, high = width + first, width + last - 1
-    while low > 1 and high >= low:
-        low, high = low // 2, high // 2
-        at = np.arange(low, high + 1)
+    if len(counts) != old or not old:
+        return tree_sums(counts)
+    at = np.flatnonzero(sums[width : width + old] != counts) + width
+    sums[width : width + old] = counts
+    while len(at) and at[0] > 1:
+        at = np.unique(at // 2)
         sums[at] = sums[2 * at] + sums[2 * at + 1]
     return sums
 
 
+class _Edits:
+    """Edits in order of their place, and how far a walk through the edited text has passed them."""
+
+    def __init__(self, starts: list[int], edits: list[tuple[int, int, str]]):
+        self.starts, self.edits = starts, edits
+        self.passed = self.shift = self.leaf = 0
+        self.met = False
+
+    def take(self) -> None:
+        """Pass the next edit: borders behind it have moved by what it adds or takes."""
+        start, end, new = self.edits[self.passed]
+        self.shift += len(new) - (end - start)
+        self.passed += 1
+        while self.leaf < len(self.starts) and self.starts[self.leaf] < end:
+            self.leaf += 1
+
+    def stops(self, at: int) -> bool:
+        """Whether an old leaf starts here, behind the edits passed and clear of the next one."""
+        while self.passed < len(self.edits) and at - self.shift > self.edits[self.passed][0] - CONTEXT_CHARS:
+            self.take()
+        while self.leaf < len(self.starts) and self.starts[self.leaf] + self.shift < at:
+            self.leaf += 1
+        self.met = self.leaf < len(self.starts) and self.starts[self.leaf] + self.shift == at
+        return self.met
+
+
 def edit_tree(counter: TokenCounter, text: str, starts: list[int], sums: np.ndarray, edits: list[tuple[int, int, str]]) -> tuple[str, list[int], np.ndarray, int]:
-    """Apply edits (start, end, new text) to a text and its tree.
+    """Apply edits (start, end, new text) to a text and its tree, in one pass from left to right.
 
     Positions refer to the text before any edit; edits that overlap an earlier one are
     skipped.  Returns the new text, its leaf starts and tree, and how many characters were
     split again.
     """
-    kept, upto = [], 0
+    kept, parts, upto = [], [], 0
     for start, end, new in sorted(edits):
         if start >= upto and start <= end <= len(text):
             kept.append((start, end, new))
+            parts += [text[upto:start], new]
             upto = end
-    read = 0
-    for start, end, new in reversed(kept):
-        changed = text[:start] + new + text[end:]
-        shift = len(changed) - len(text)
-        first = max(0, int(np.searchsorted(starts, start - CONTEXT_CHARS, "right")) - 1)
-        behind = int(np.searchsorted(starts, end, "left"))
-        borders = {s + shift: i for i, s in enumerate(starts[behind:], behind) if s + shift >= start + len(new)}
-        begin = starts[first] if starts else 0
-        new_starts, counts, stop = counter.leaves(changed, begin, borders.keys())
-        last = borders.get(stop, len(starts))
-        sums = replace_leaves(sums, len(starts), first, last, counts)
-        starts = starts[:first] + new_starts + [s + shift for s in starts[last:]]
+    changed = "".join([*parts, text[upto:]])
+    old_counts = sums[len(sums) // 2 :][: len(starts)].tolist()
+    walk = _Edits(starts, kept)
+    new_starts: list[int] = []
+    counts: list[int] = []
+    done = read = 0
+    while walk.passed < len(kept):
+        first = max(done, bisect_right(starts, kept[walk.passed][0] - CONTEXT_CHARS) - 1)
+        new_starts += [s + walk.shift for s in starts[done:first]]
+        counts += old_counts[done:first]
+        begin = starts[first] + walk.shift if starts else 0
+        walk.take()
+        walk.met = False
+        more, more_counts, stop = counter.leaves(changed, begin, walk.stops)
+        new_starts += more
+        counts += more_counts
         read += stop - begin
-        text = changed
-    return text, starts, sums, read
+        if not walk.met:
+            return changed, new_starts, changed_sums(sums, counts, len(starts)), read
+        done = walk.leaf
+    new_starts += [s + walk.shift for s in starts[done:]]
+    counts += old_counts[done:]
+    return changed, new_starts, changed_sums(sums, counts, len(starts)), read
 
 
 def replacement_edits(text: Column, pattern: str, new: str) -> Column:

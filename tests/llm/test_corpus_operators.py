@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salescope.llm import licenses, main_text, mixing, phrases, pii, secrets, simhash, token_counts, topk, toxicity
+from salescope.llm import jobs, licenses, main_text, mixing, phrases, pii, secrets, simhash, token_counts, topk, toxicity
 
 SCHEMA = "doc_id long, text string, source string, kind string, row_id int, score string"
 
@@ -58,6 +58,27 @@ def test_phones_without_country_code_are_learned(spark):
     assert [(r.kind, r.start, r.end) for r in found] == [("local_phone", 6, 20)]
 
 
+def test_common_local_phones_are_found_and_part_numbers_left(spark):
+    # Made-up numbers.
+    rng = random.Random(4)
+    number = lambda: f"({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)}"
+    texts = [f"call +1 {number()} now" for _ in range(1000)]
+    texts += [f"{rng.choice(['call', 'reach', 'phone:', 'Please ring me at'])} {number()} now" for _ in range(400)]
+    texts += [f"{rng.choice(['part no', 'item', 'order'])} {number()} is here" for _ in range(400)]
+    found = pii.find_personal_data(docs(spark, texts)).filter("kind = 'local_phone'").select("doc_id").collect()
+    assert sum(1000 <= r.doc_id < 1400 for r in found) >= 360 and not any(r.doc_id >= 1400 for r in found)
+
+
+def test_many_edits_take_linear_time(spark):
+    line = "Write to someone@mail.example or 10.0.0.1 now.\n"
+    table = docs(spark, [line * 50_000, None, "", line])
+    edits = token_counts.replacement_edits(F.col("text"), jobs.ADDRESS, "[ADDRESS]")
+    edited = token_counts.apply_edits(token_counts.build_token_trees(table.withColumn("edits", edits), carry=["edits"]))
+    fresh = token_counts.build_token_trees(edited.select("doc_id", "text")).select("doc_id", F.col("sums")[1].alias("fresh"))
+    got = edited.select("doc_id", "n_tokens", "n_tokens_before").join(fresh, "doc_id").collect()
+    assert len(got) == 4 and all(r.n_tokens == r.fresh for r in got) and max(r.n_tokens_before for r in got) > 500_000
+
+
 def test_rare_kinds_get_a_threshold_in_a_large_corpus(spark):
     phones = [("local_phone", f"212 555 {i:04}", "call " if i % 2 else "part no ", "", i % 2) for i in range(3000)]
     numbers = [("long_number", f"{10**12 + 7 * i}", "call ", "", 1) for i in range(20)]
