@@ -19,7 +19,7 @@ from salescope.plans.sales import (
     monthly_category_sales_of,
     product_metrics_of,
 )
-from salescope.session import cut_lineage
+from salescope.session import cut_lineage, work_path
 from salescope.sources.tables import SalesTables
 from salescope.operators.aggregates import monthly_lag_features
 
@@ -167,12 +167,13 @@ def lagged_demand_models(
 ) -> DataFrame:
     """Four regressors per target from category, month and the six lagged row values.
 
-    ``model_path`` names a new folder that keeps the forests for ``forecast_next_month``.
+    The forests are kept for ``forecast_next_month`` in the new folder ``model_path``, by default
+    one in the work folder.
     """
     cmp = compare_regressors(_lagged_rows(spark, folder), LAG_FEATURES, LAG_TARGETS, settings=settings)
-    if model_path is not None:
-        for target in LAG_TARGETS:
-            cmp.fitted["forest", target].save(f"{model_path}/{target}")
+    model_path = model_path or work_path(spark, "demand_forests")
+    for target in LAG_TARGETS:
+        cmp.fitted["forest", target].save(f"{model_path}/{target}")
     return cmp.scores.select("model", "target", "n_train", "n_test", "mae", "mse", "rmse", "r2")
 
 

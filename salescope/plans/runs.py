@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope.plans import customers, products, sales, segments, workforce
-from salescope.session import write_table
+from salescope.session import work_path, write_table
 
 Step = tuple[str, Callable[[SparkSession, str], DataFrame]]
 
@@ -59,8 +60,19 @@ def run_steps(spark: SparkSession, folder: str, steps: list[Step], done: dict[st
 
 def sales_model_run(spark: SparkSession, folder: str) -> DataFrame:
     """The main batch run: cleaning, customer metrics and segments, value and demand models,
-    lagged forecast and worker classifiers."""
-    return run_steps(spark, folder, SALES_MODEL_STEPS)
+    lagged forecast and worker classifiers.
+
+    The forecast and the attainment probability use the models that the steps before them kept.
+    """
+    forests, logistic = work_path(spark, "demand_forests"), work_path(spark, "attainment_model")
+    kept = {
+        "lagged_demand_models": forests,
+        "forecast_next_month": forests,
+        "target_attainment_models": logistic,
+        "target_attainment_probability": logistic,
+    }
+    steps = [(name, partial(job, model_path=kept[name]) if name in kept else job) for name, job in SALES_MODEL_STEPS]
+    return run_steps(spark, folder, steps)
 
 
 def product_model_selection_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from salescope.functions.hashing import below_fraction, hash_draw
 from salescope.operators import evaluation, features, models, profile, sampling
 from salescope.operators import workforce as wf
 from salescope.operators.scaling import PopulationScaler
-from salescope.session import cut_lineage, write_table
+from salescope.session import cut_lineage, work_path, write_table
 from salescope.sources.tables import read_workers
 
 
@@ -137,12 +137,11 @@ def target_attainment_models(
 ) -> DataFrame:
     """Logistic, forest and tree classifiers of target met; per-class quality on test rows.
 
-    ``model_path`` names a new folder that keeps the logistic pipeline for
-    ``target_attainment_probability``.
+    The logistic pipeline is kept for ``target_attainment_probability`` in the new folder
+    ``model_path``, by default one in the work folder.
     """
     fitted, _, test = _attainment_models(spark, folder, settings)
-    if model_path is not None:
-        fitted["logistic"].save(model_path)
+    fitted["logistic"].save(model_path or work_path(spark, "attainment_model"))
     parts = []
     for name in ("logistic", "forest", "tree"):
         report = evaluation.classification_report(fitted[name].transform(test), "label")
