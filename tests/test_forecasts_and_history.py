@@ -65,7 +65,7 @@ def test_kept_forests_forecast_like_fresh_ones(spark, small_dir):
     kept = products.forecast_next_month(spark, small_dir, QUICK, model_path=path).orderBy("category_id").toPandas()
     fresh = products.forecast_next_month(spark, small_dir, QUICK).orderBy("category_id").toPandas()
     assert len(kept) and list(kept["category_id"]) == list(fresh["category_id"])
-    assert kept["predicted_sales"].to_numpy() == pytest.approx(fresh["predicted_sales"].to_numpy(), rel=0.5)
+    assert kept["predicted_sales"].to_numpy() == pytest.approx(fresh["predicted_sales"].to_numpy(), rel=1e-9)
 
 
 def test_history_rewrites_only_changed_months(spark, odd_dir):
