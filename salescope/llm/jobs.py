@@ -10,7 +10,8 @@ from salescope.llm import main_text, mixing, phrases, pii, secrets, sharding, si
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 #: E-mail and network addresses.
 ADDRESS = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++|(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9])"
-MIX_SHARE, MAX_PASSES, SHARDS = 1.5, 2.0, 64
+#: A shard of the mix holds about 128 MB of text.
+MIX_SHARE, MAX_PASSES, SHARD_WORDS = 1.5, 2.0, 20_000_000
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -35,7 +36,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How much each document gives to a mix of one and a half times the corpus."""
-    return mixing.mix_report(read(spark, folder, "documents"), SOURCE_WEIGHTS, MIX_SHARE, MAX_PASSES, SHARDS)
+    return mixing.mix_report(read(spark, folder, "documents"), SOURCE_WEIGHTS, MIX_SHARE, MAX_PASSES, SHARD_WORDS)
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ inside their shard only.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 
 from salescope.session import write_table
 
-BLOCKS = 4096
+#: Fewest blocks of a source, and fewest for each output shard, which keeps shards alike in size.
+BLOCKS, BLOCKS_PER_SHARD = 4096, 16
 
 
 def word_count(text: Column) -> Column:
@@ -155,35 +157,38 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> Data
     )
 
 
-def plan_mix(docs: DataFrame, weights: list[float], share: float, max_passes: float, shards: int, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Rows (doc_id, source, size, key), the targets of their sources and the mix of all keys.
+def plan_mix(docs: DataFrame, weights: list[float], share: float, max_passes: float, shard_words: int, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> tuple[DataFrame, DataFrame, DataFrame, int]:
+    """Rows (doc_id, source, size, key), the targets of their sources, the mix of all keys and its shards.
 
     Sources take the weights in turn, and share ``share`` times the size of all documents.
-    Rows that are equal in id, source and text share a key and are taken together.
+    The mix has as many shards as ``shard_words`` words for each allow.  Rows that are equal in
+    id, source and text share a key and are taken together.
     """
     rows = write_table(_keyed(docs, id_col, text_col, source_col), "mix-rows")
     targets = write_table(target_sizes(repeating_weights(source_sizes(rows), weights), share, max_passes), "mix-targets")
     units = rows.groupBy("key", "source").agg(F.sum("size").alias("size"))
-    return rows, targets, mix_sources(units, targets, shards)
+    shards = max(1, math.ceil((targets.agg(F.sum("target")).first()[0] or 0) / shard_words))
+    return rows, targets, mix_sources(units, targets, shards, blocks=max(BLOCKS, BLOCKS_PER_SHARD * shards)), shards
 
 
-def mix_report(docs: DataFrame, weights: list[float], share: float, max_passes: float, shards: int, **columns: str) -> DataFrame:
-    """doc_id, size, source_size, target and taken (words the mix takes) of every row."""
-    rows, targets, mix = plan_mix(docs, weights, share, max_passes, shards, **columns)
-    times = mix.groupBy(F.col("key").alias("k")).agg(F.count(F.lit(1)).alias("times"))
+def mix_report(docs: DataFrame, weights: list[float], share: float, max_passes: float, shard_words: int, **columns: str) -> DataFrame:
+    """doc_id, size, source_size, target, taken (words the mix takes) and shards (where they go) of every row."""
+    rows, targets, mix, _ = plan_mix(docs, weights, share, max_passes, shard_words, **columns)
+    times = mix.groupBy(F.col("key").alias("k")).agg(F.sort_array(F.collect_list("shard")).alias("shards"))
     named = targets.select(F.col("source").alias("s"), "source_size", "target")
-    joined = rows.join(times, F.col("key") == F.col("k"), "left").join(F.broadcast(named), F.col("source").eqNullSafe(F.col("s")), "left")
-    return joined.select("doc_id", "size", "source_size", "target", (F.col("size") * F.coalesce("times", F.lit(0))).alias("taken"))
+    shards = F.coalesce("shards", F.array().cast("array<int>"))
+    joined = rows.join(times, F.col("key") == F.col("k"), "left").withColumn("shards", shards).join(named, F.col("source").eqNullSafe(F.col("s")), "left")
+    return joined.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size(F.col("shards"))).alias("taken"), "shards")
 
 
-def mix_documents(docs: DataFrame, weights: list[float], share: float, max_passes: float, shards: int, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+def mix_documents(docs: DataFrame, weights: list[float], share: float, max_passes: float, shard_words: int, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mixed documents: each row as often as the mix takes it, with its shard.
 
     Every shard is one partition, shuffled within itself; ``shard`` replaces a column of that name.
     """
-    _, _, mix = plan_mix(docs, weights, share, max_passes, shards, id_col, text_col, source_col)
+    _, _, mix, shards = plan_mix(docs, weights, share, max_passes, shard_words, id_col, text_col, source_col)
     placed = mix.groupBy(F.col("key").alias("_key")).agg(F.collect_list(F.struct("shard", "position")).alias("_places"))
     keyed = docs.drop("shard").withColumn("_k", F.xxhash64(F.col(id_col), F.col(source_col), F.col(text_col)))
     each = keyed.join(placed, F.col("_k") == F.col("_key")).withColumn("_place", F.explode("_places"))
-    dealt = each.withColumn("shard", F.col("_place.shard")).repartition(shards, "shard").sortWithinPartitions("shard", "_place.position")
+    dealt = each.withColumn("shard", F.col("_place.shard")).repartitionById(shards, "shard").sortWithinPartitions("shard", "_place.position")
     return dealt.drop("_k", "_key", "_places", "_place")

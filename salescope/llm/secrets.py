@@ -31,18 +31,8 @@ AROUND = "[+/_.=-]"
 BASE_KINDS = ["assign", "access", "hex"]
 
 
-def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repository_col: str = "doc_id", owner_col: str = "source", example_owners: int = 3, min_distinct_chars: int = 6) -> DataFrame:
-    """One line per secret span, with the corpus-wide ownership of its value.
-
-    Columns: row_id, doc_id, text_key, kind, start, end, value_sha256, repositories, owners
-    and verdict.  The verdict is ``example`` for a value that at least ``example_owners``
-    owners hold or that has fewer than ``min_distinct_chars`` different characters, else
-    ``live``.  Kind ``bare`` marks values without a key word or known format that some other
-    place in the corpus assigns to one; those of less than 16 characters must have letters and
-    digits and look live.  Values are compared and hashed without punctuation around them.  A null text counts as empty, a null repository or
-    owner as one more repository or owner.  Rows without a secret have
-    one line with a null kind, so every input row can be found in the result.
-    """
+def _rated_candidates(docs: DataFrame, id_col: str, text_col: str, repository_col: str, owner_col: str, min_distinct_chars: int) -> DataFrame:
+    """All spans that may be secrets, with the hash of their value; ``kept`` marks the usable ones."""
     found = find_matches(docs, PATTERNS, id_col, text_col, {"repository": F.col(repository_col).cast("string"), "owner": F.col(owner_col).cast("string")})
     assigned = F.regexp_extract("match", ASSIGN, 2)
     part = F.lit(False)
@@ -61,16 +51,39 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     long_enough = F.when(F.col("kind") == "assign", F.length(assigned) >= 8).when(F.col("kind") == "access", F.length("match") >= 16)
     long_enough = long_enough.when(F.col("kind") == "bare", F.col("usable") & ((F.length("match") >= 16) | (F.length("match") >= 6) & mixed)).otherwise(F.lit(True))
     rated = found.withColumn("value_sha256", F.sha2(value, 256)).withColumn("varied", F.size(F.array_distinct(F.split(value, ""))) >= min_distinct_chars)
-    rated = rated.withColumn("kept", F.col("kind").isNotNull() & long_enough)
+    return rated.withColumn("kept", F.col("kind").isNotNull() & long_enough)
 
+
+def _ownership(rated: DataFrame) -> DataFrame:
+    """Repositories and owners of every value that stands somewhere as an assignment or in a known format."""
     by_owner = rated.filter("kept").groupBy("value_sha256", "owner", "repository").agg(F.max((F.col("kind") == "assign").cast("int")).alias("assigned"), F.max((F.col("kind") != "bare").cast("int")).alias("known_format"))
     by_owner = by_owner.groupBy("value_sha256", "owner").agg(F.count(F.lit(1)).alias("repositories"), F.max("assigned").alias("assigned"), F.max("known_format").alias("known_format"))
-    ownership = write_table(
+    return write_table(
         by_owner.groupBy(F.col("value_sha256").alias("known"))
         .agg(F.sum("repositories").alias("repositories"), F.count(F.lit(1)).alias("owners"), F.max("assigned").alias("assigned"), F.max("known_format").alias("known_format"))
         .filter("known_format = 1"),
         "secret-ownership",
     )
+
+
+def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repository_col: str = "doc_id", owner_col: str = "source", example_owners: int = 3, min_distinct_chars: int = 6, corpus: DataFrame | None = None) -> DataFrame:
+    """One line per secret span, with the corpus-wide ownership of its value.
+
+    Columns: row_id, doc_id, text_key, kind, start, end, value_sha256, repositories, owners
+    and verdict.  The verdict is ``example`` for a value that at least ``example_owners``
+    owners hold or that has fewer than ``min_distinct_chars`` different characters, else
+    ``live``.  Kind ``bare`` marks values without a key word or known format that some other
+    place in the corpus assigns to one; those of less than 16 characters must have letters and
+    digits and look live.  Values are compared and hashed without punctuation around them.
+
+    Ownership is counted over ``corpus``, a table with the same columns that ``docs`` were
+    chosen from; without it, over ``docs``.  A null text counts as empty, a null repository or
+    owner as one more repository or owner.  Rows without a secret have one line with a null
+    kind, so every input row can be found in the result.
+    """
+    columns = (id_col, text_col, repository_col, owner_col, min_distinct_chars)
+    rated = _rated_candidates(docs, *columns)
+    ownership = _ownership(rated if corpus is None else _rated_candidates(corpus, *columns))
     joined = rated.join(ownership, F.col("kept") & (F.col("value_sha256") == F.col("known")), "left")
     verdict = F.when((F.col("owners") >= example_owners) | ~F.col("varied"), "example").otherwise("live")
     bare = (F.col("kind") == "bare") & F.col("kept") & (F.col("assigned") == 1) & ((F.length("match") >= 16) | (verdict == "live"))

@@ -7,9 +7,10 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from salescope.llm import jobs
+from salescope.llm import jobs, mixing
 from tests.llm import brute_force
 
 
@@ -70,6 +71,28 @@ def test_source_mix_meets_targets(spark, small_dir):
     assert ((by_source.taken - by_source.target).abs() <= smallest).all()
 
 
+def test_mix_shards_follow_its_size(spark):
+    rows = [(i, f"s{i % 3}", "word " * 100) for i in range(400)] + [(400, None, None), (401, "s1", "")]
+    table = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed = mixing.mix_documents(table, [1.0], 1.0, 2.0, 5_000).withColumn("partition", F.spark_partition_id()).toPandas()
+    by_shard = mixed.groupby("shard").agg(rows=("doc_id", "size"), partitions=("partition", "nunique"))
+    assert set(by_shard.index) == set(range(8)) and (by_shard.partitions == 1).all() and mixed.groupby("partition").shard.nunique().max() == 1
+    assert by_shard.rows.between(30, 70).all()
+    report = mixing.mix_report(table, [1.0], 1.0, 2.0, 5_000).toPandas()
+    assert (report.taken == report["size"] * report.shards.map(len)).all()
+
+
+def test_examples_stay_readable_after_their_copies_went(spark, tmp_path):
+    # Made-up credentials: four owners share the first one.
+    texts = [("Set password = Zx81qpLm44 first.", s) for s in "abcd"] + [("My token: Kq7vTz9wPe3 works.", "a")]
+    rows = [(i, text, source) for i, (text, source) in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    kept = table.filter("doc_id in (0, 4)")
+    masked = {r.doc_id: r.text for r in corpus_pipeline.mask_secrets(spark, kept, str(tmp_path)).collect()}
+    assert masked == {0: texts[0][0], 4: "My [SECRET] works."}
+
+
 def test_toxicity_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scored = jobs.document_toxicity(spark, folder).toPandas().merge(table(folder, "labels"), on="doc_id")
