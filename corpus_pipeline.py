@@ -28,11 +28,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return secrets.redact_live_secrets(docs, secrets.scan_secrets(docs))
+    """Ownership counts over all documents: an example's owners may have gone as near copies."""
+    found = secrets.scan_secrets(docs, corpus=jobs.read(spark, folder, "documents"))
+    return secrets.redact_live_secrets(docs, found)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return mixing.mix_documents(docs, jobs.SOURCE_WEIGHTS, jobs.MIX_SHARE, jobs.MAX_PASSES, jobs.SHARDS)
+    return mixing.mix_documents(docs, jobs.SOURCE_WEIGHTS, jobs.MIX_SHARE, jobs.MAX_PASSES, jobs.SHARD_WORDS)
 
 
 STAGES = [
