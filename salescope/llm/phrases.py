@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from salescope.llm.matches import row_key
 from salescope.session import write_table
 
+#: Tasks that share the postings of one term.
+TERM_PARTS = 8
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -73,18 +75,25 @@ def _ranked_terms(postings: DataFrame, phrases: DataFrame, terms: DataFrame) ->
     return write_table(ranked.select("phrase_id", "length", "offset", "term_id", "rarity"), "ranked-terms")
 
 
+def _by_term(postings: DataFrame, wanted: DataFrame, how: str = "inner") -> DataFrame:
+    """Join postings with ``wanted`` on term_id, the postings of each term dealt over several tasks."""
+    part = F.pmod(F.xxhash64("row_id"), F.lit(TERM_PARTS)).cast("int")
+    copies = wanted.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(TERM_PARTS - 1))))
+    return postings.withColumn("part", part).join(copies, ["term_id", "part"], how).drop("part")
+
+
 def phrase_matches(index: DataFrame, phrases: DataFrame, terms: DataFrame, slop: int = 0) -> DataFrame:
-    """row_id, start, length and phrase_id of every occurrence of every phrase.
+    """row_id, start, length, phrase_id and exact of every occurrence of every phrase.
 
     With ``slop`` 0 these are exact phrases.  With a higher value they are proximity matches:
     each word stands at most ``slop`` places from where the phrase has it, counted from the
-    phrase's rarest word.
+    phrase's rarest word.  ``exact`` tells those where every word stands in its place.
     """
     postings = index.filter("term_id is not null").select("row_id", "pos", "term_id")
     ranked = _ranked_terms(postings, phrases, terms)
     key = ["row_id", "start", "length", "phrase_id"]
     first = (
-        postings.join(ranked.filter("rarity = 1"), "term_id")
+        _by_term(postings, ranked.filter("rarity = 1"))
         .select("row_id", (F.col("pos") - F.col("offset")).alias("start"), "length", "phrase_id")
         .filter(F.col("start") >= -slop)
     )
@@ -93,17 +102,18 @@ def phrase_matches(index: DataFrame, phrases: DataFrame, terms: DataFrame, slop:
         """Where the wanted terms should stand for each found start."""
         shift = F.explode(F.sequence(F.lit(-slop), F.lit(slop)))
         at = found.join(wanted.drop("length"), "phrase_id").withColumn("shift", shift)
-        return at.withColumn("pos", F.col("start") + F.col("offset") + F.col("shift")).select(*key, "offset", "pos", "term_id")
+        return at.withColumn("pos", F.col("start") + F.col("offset") + F.col("shift")).drop("rarity")
 
     second = ranked.filter("rarity = 2")
-    second_postings = postings.join(second.select("term_id").distinct(), "term_id", "left_semi")
-    likely = places(first, second).join(second_postings, ["row_id", "pos", "term_id"]).select(key).distinct()
-    likely = write_table(likely.unionByName(first.filter("length = 1").distinct()), "phrase-candidates")
+    second_postings = _by_term(postings, second.select("term_id").distinct(), "left_semi")
+    likely = places(first, second).join(second_postings, ["row_id", "pos", "term_id"]).groupBy(key).agg(F.max(F.col("shift") == 0).alias("exact"))
+    likely = write_table(likely.unionByName(first.filter("length = 1").distinct().withColumn("exact", F.lit(True))), "phrase-candidates")
     # Matching rows grow with the corpus, so they are never broadcast.
     near = postings.join(likely.filter("length > 2").select("row_id").distinct().hint("merge"), "row_id", "left_semi")
     others = places(likely.filter("length > 2"), ranked.filter("rarity > 2")).join(near, ["row_id", "pos", "term_id"])
-    whole = others.groupBy(key).agg(F.countDistinct("offset").alias("placed")).filter("placed = length - 2").select(key)
-    return whole.unionByName(likely.filter("length <= 2"))
+    in_place = F.count(F.when(F.col("shift") == 0, 1)) == F.col("length") - 2
+    whole = others.groupBy(*key, "exact").agg(F.countDistinct("offset").alias("placed"), in_place.alias("in_place")).filter("placed = length - 2")
+    return whole.select(*key, (F.col("exact") & F.col("in_place")).alias("exact")).unionByName(likely.filter("length <= 2"))
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text", window: int = 10, slop: int = 1) -> DataFrame:
@@ -120,7 +130,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
         phrases.select(F.explode("terms").alias("term")).distinct().withColumn("term_id", F.monotonically_increasing_id()), "phrase-terms"
     )
     index = build_index(docs, terms, id_col, text_col)
-    hits = write_table(phrase_matches(index, phrases, terms), "phrase-hits")
+    near_hits = write_table(phrase_matches(index, phrases, terms, slop), "phrase-hits")
+    hits = near_hits.filter("exact")
 
     earlier = Window.partitionBy("row_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     new = F.greatest(F.lit(0), F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(earlier), F.lit(0))))
@@ -130,8 +141,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     named = hits.select("row_id", "phrase_id").distinct().join(owners, "phrase_id").select("row_id", "item_id").distinct()
     named = named.groupBy("row_id").agg(F.sort_array(F.collect_list("item_id")).alias("items"))
 
-    near = write_table(phrase_matches(index, phrases, terms, slop), "near-phrase-hits")
-    near = near.select("row_id", "phrase_id").distinct().join(owners, "phrase_id").groupBy("row_id").agg(F.countDistinct("item_id").alias("near"))
+    near = near_hits.select("row_id", "phrase_id").distinct().join(owners, "phrase_id").groupBy("row_id").agg(F.countDistinct("item_id").alias("near"))
 
     rows = index.filter("pos is null or pos = n_words - 1").select("row_id", "doc_id", "row_key", F.col("n_words").cast("long").alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")

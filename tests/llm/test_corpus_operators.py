@@ -95,6 +95,8 @@ def test_proximity_matches_allow_shifted_words(spark):
     ids = {r.row_id: r.doc_id for r in index.select("row_id", "doc_id").distinct().collect()}
     hits = lambda slop: {ids[r.row_id] for r in phrases.phrase_matches(index, made, terms, slop).collect()}
     assert hits(0) == {0} and hits(1) == {0, 1}
+    exact = phrases.phrase_matches(index, made, terms, 1).filter("exact").collect()
+    assert [(ids[r.row_id], r.start) for r in exact] == [(0, 0)]
 
 
 def test_a_passage_with_a_word_put_in_is_dropped(spark):
