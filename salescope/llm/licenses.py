@@ -57,6 +57,8 @@ TEMPLATES = {
     k: [*names, f"SPDX-License-Identifier: {k}", *([k] if "-" in k else []), *([HEADERS[k]] if k in HEADERS else [])]
     for k, names in NAMES.items()
 }
+#: Tasks that share the files of one folder.
+FOLDER_PARTS = 8
 NOTICE = r"(?i)licen[sc]e|copyright|spdx-|public domain|permission is hereby|redistribution and use|\b[al]?gpl|\bcc0\b|\bcc[ -]by\b"
 TERM = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|notice|unlicense)([.-][^/]*)?$"
@@ -167,7 +169,10 @@ def scan_licenses(files: DataFrame, id_col: str = "doc_id", path_col: str = "pat
     ancestors = folders.select("own", F.explode(F.sequence(F.lit(0), depth)).alias("depth"))
     ancestors = ancestors.withColumn("folder", F.array_join(F.slice(F.split("own", "/"), F.lit(1), F.col("depth")), "/"))
     nearest = ancestors.join(holders, "folder").groupBy("own").agg(F.max_by("from", "depth").alias("from"))
-    joined = named.withColumn("own", F.when(F.col("license").isNull(), folder)).join(nearest, "own", "left")
+    # The files of one folder, and those that need none, are dealt over several tasks.
+    nearest = nearest.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(FOLDER_PARTS - 1))))
+    dealt = named.withColumn("own", F.when(F.col("license").isNull(), folder)).withColumn("part", F.pmod(F.xxhash64("id", "path"), F.lit(FOLDER_PARTS)).cast("int"))
+    joined = dealt.join(nearest, ["own", "part"], "left")
     return joined.select(
         F.col("id").alias(id_col), F.col("path"), F.coalesce("license", "from.license").alias("license"), F.coalesce("similarity", "from.similarity").alias("similarity"),
         F.when(F.col("license").isNotNull(), "notice").otherwise(F.col("from.path")).alias("licensed_by"),
