@@ -18,9 +18,9 @@ def zero_sum(col: str, cast: str = "double") -> Column:
     return F.coalesce(F.sum(col), F.lit(0)).cast(cast)
 
 
-def customer_metrics(fact: DataFrame) -> DataFrame:
+def customer_metrics(fact: DataFrame, keys: tuple[str, ...] = ("customer_id",)) -> DataFrame:
     """Per customer: total and mean spend, lines with a sale, distinct products, units."""
-    return fact.groupBy("customer_id").agg(
+    return fact.groupBy(*keys).agg(
         zero_sum("sales").alias("TotalSpent"),
         F.avg("sales").alias("AvgSpent"),
         F.count("sales").alias("OrderCount"),

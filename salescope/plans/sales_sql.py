@@ -533,3 +533,35 @@ SELECT count(*)::BIGINT AS customers, avg(abs(e)) AS mae, avg(e * e) AS mse,
             ELSE 1 - sum(e * e) / (var_pop(a) * count(*)) END AS r2
 FROM pairs"""
 )
+
+SEGMENT_MIGRATION_SQL = (
+    "WITH"
+    + _FACT
+    + """,
+yearly AS (
+  SELECT customer_id, year(order_date)::INT AS year, coalesce(sum(sales), 0)::DOUBLE AS TotalSpent,
+         avg(sales) AS AvgSpent, count(sales) AS OrderCount, count(DISTINCT product_id) AS UniqueProducts,
+         coalesce(sum(quantity), 0) AS TotalQuantity
+  FROM fact WHERE order_date IS NOT NULL GROUP BY customer_id, year(order_date)),
+scaled AS (SELECT customer_id, year, TotalSpent AS spent, """
+    + ", ".join(
+        f"CASE WHEN {c} IS NULL THEN NULL WHEN stddev_pop({c}) OVER () = 0 THEN 0.0 "
+        f"ELSE ({c} - avg({c}) OVER ()) / stddev_pop({c}) OVER () END AS {c}"
+        for c in _METRIC_COLS
+    )
+    + """ FROM yearly),
+placed AS (
+  SELECT customer_id, year, spent, arg_min(cluster, (distance, cluster)) AS cluster
+  FROM (SELECT *, sqrt("""
+    + " + ".join(f"({c} - v) * ({c} - v)" for c in _METRIC_COLS)
+    + """) AS distance FROM scaled, (VALUES (0, -0.3), (1, 0.5), (2, 3.0)) t(cluster, v))
+  WHERE distance IS NOT NULL GROUP BY customer_id, year, spent),
+years AS (SELECT unnest(range(min(year), max(year)))::INT AS from_year FROM yearly)
+SELECT from_year, b.cluster::INT AS from_cluster, a.cluster::INT AS to_cluster, count(*) AS customers,
+       coalesce(sum(b.spent), 0) AS spent_before, coalesce(sum(a.spent), 0) AS spent_after
+FROM years, (SELECT DISTINCT customer_id FROM placed) c
+LEFT JOIN placed b ON b.customer_id = c.customer_id AND b.year = from_year
+LEFT JOIN placed a ON a.customer_id = c.customer_id AND a.year = from_year + 1
+WHERE a.cluster IS NOT NULL OR b.cluster IS NOT NULL
+GROUP BY ALL"""
+)

@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.functions.cleaning import day_code, department_code, nan_to_null
+from salescope.functions.cleaning import day_code, department_code, lower_trim, nan_to_null
 from salescope.functions.hashing import below_fraction, hash_draw
 from salescope.operators import evaluation, features, models, profile, sampling
 from salescope.operators import workforce as wf
@@ -293,6 +293,59 @@ def productivity_error(scored: DataFrame, n_train: int) -> DataFrame:
     )
 
 
+#: Working conditions that may explain a team's productivity; the first two are categories.
+CONDITIONS = ["department", "day", "team", "targeted_productivity", "smv", "wip", "over_time", "incentive", "no_of_workers"]
+
+
+def _condition_features(rows: DataFrame) -> tuple[DataFrame, dict[str, list[str]]]:
+    """``rows`` with every condition as numbers, and the columns that stand for each condition.
+
+    A category has one column per value, all 0 where it is null.  A missing number becomes less
+    than every recorded one, so that trees can tell it apart.
+    """
+    columns = {}
+    for c in CONDITIONS[:2]:
+        rows = rows.withColumn(c, lower_trim(F.col(c)))
+        levels = sorted(r[0] for r in rows.where(F.col(c).isNotNull()).select(c).distinct().collect())
+        columns[c] = [f"_{c}_{i}" for i in range(len(levels))]
+        rows = rows.withColumns({name: F.coalesce((F.col(c) == level).cast("double"), F.lit(0.0)) for name, level in zip(columns[c], levels)})
+    numbers = CONDITIONS[2:]
+    rows = rows.withColumns({c: nan_to_null(F.col(c).cast("double")) for c in numbers})
+    least = rows.agg(*[F.min(c).alias(c) for c in numbers]).first()
+    return rows.fillna({c: (least[c] or 0.0) - 1 for c in numbers}), columns | {c: [c] for c in numbers}
+
+
+def productivity_drivers(
+    spark: SparkSession, folder: str, settings: models.ModelSettings = models.DEFAULT_SETTINGS
+) -> DataFrame:
+    """How much worse productivity is predicted without each recorded working condition.
+
+    One forest learns from all conditions and one more from all but each; they are compared on
+    the test records.  No rows without a label column.
+    """
+    schema = "input string, n_test bigint, mse_mean double, mse_all double, mse_without double"
+    if "actual_productivity" not in spark.read.parquet(os.path.join(folder, "worker_days.parquet")).columns:
+        warnings.warn("worker export has no actual_productivity column; productivity drivers skipped")
+        return spark.createDataFrame([], schema)
+    known = ["team", "targeted_productivity", "actual_productivity"]
+    workers = read_workers(spark, folder)
+    workers = workers.withColumns({c: nan_to_null(F.col(c)) for c in known[1:]}).dropna(subset=known)
+    rows, columns = _condition_features(workers)
+    sets = {"all": CONDITIONS} | {f"without_{c}": [d for d in CONDITIONS if d != c] for c in CONDITIONS}
+    for name, inputs in sets.items():
+        rows = models.assemble(rows, [column for c in inputs for column in columns[c]], out=name)
+    rows = rows.withColumn("is_test", below_fraction(hash_draw(42, "record_id"), 0.2))
+    data = cut_lineage(rows.select("record_id", "is_test", "actual_productivity", *sets))
+    train, scored = data.where(~F.col("is_test")), data.where("is_test")
+    jobs = [(name, models.regressor("forest", settings).setFeaturesCol(name), "actual_productivity") for name in sets]
+    for name, model in models.fit_many(jobs, train, settings.parallelism).items():
+        scored = models.predict(model, scored, f"_{name}")
+    usual = train.agg(F.avg("actual_productivity")).first()[0]
+    error = lambda predicted: F.avg((F.col("actual_productivity") - predicted) ** 2)
+    errors = scored.agg(F.count(F.lit(1)).alias("n"), error(F.lit(usual)).alias("mean"), *[error(F.col(f"_{name}")).alias(name) for name in sets]).first()
+    return spark.createDataFrame([(c, errors["n"], errors["mean"], errors["all"], errors[f"without_{c}"]) for c in CONDITIONS], schema)
+
+
 def productivity_points(scored: DataFrame) -> DataFrame:
     """Actual against predicted productivity per test record."""
     return scored.select(
