@@ -84,7 +84,10 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     columns = (id_col, text_col, repository_col, owner_col, min_distinct_chars)
     rated = _rated_candidates(docs, *columns)
     ownership = _ownership(rated if corpus is None else _rated_candidates(corpus, *columns))
-    joined = rated.join(ownership, F.col("kept") & (F.col("value_sha256") == F.col("known")), "left")
+    # Only usable candidates look for their owners; texts without any would all meet at a null key.
+    usable = F.coalesce(F.col("kept"), F.lit(False))
+    joined = rated.filter(usable).join(ownership, F.col("value_sha256") == F.col("known"), "left")
+    joined = joined.unionByName(rated.filter(~usable), allowMissingColumns=True)
     verdict = F.when((F.col("owners") >= example_owners) | ~F.col("varied"), "example").otherwise("live")
     bare = (F.col("kind") == "bare") & F.col("kept") & (F.col("assigned") == 1) & ((F.length("match") >= 16) | (verdict == "live"))
     joined = joined.withColumn("bare", F.coalesce(bare, F.lit(False)))

@@ -150,6 +150,27 @@ def test_search_breaks_ties_by_id(spark):
     assert [tuple(r) for r in found] == [(1, 1, 0, 65536), (1, 2, 2, 65536)]
 
 
+def test_search_over_many_blocks_and_lengths(spark, monkeypatch):
+    monkeypatch.setattr(topk, "BLOCK_VALUES", 160)
+    draw = np.random.default_rng(3)
+    vectors = {i: draw.integers(-4, 5, 8 if i % 3 else 5).astype(float) for i in range(200)}
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in topk.top_k(table, F.col("vec_id") % 4 == 0, 5).collect()}
+    for i in range(0, 200, 4):
+        near = sorted((-int(v @ vectors[i]), j) for j, v in vectors.items() if j != i and len(v) == len(vectors[i]))
+        assert [found.pop((i, rank)) for rank in range(1, 6)] == [(j, -score) for score, j in near[:5]]
+    assert not found
+    assert topk.top_k(table.limit(0), F.col("vec_id") == 0, 5).count() == 0
+
+
+def test_search_bounds_few_queries_at_once(monkeypatch):
+    draw = np.random.default_rng(4)
+    vectors, ids = draw.integers(-9, 10, (90, 12)).astype(float), draw.permutation(90)
+    whole = topk.best_in_block(ids[:30], vectors[:30], ids, vectors, 4)
+    monkeypatch.setattr(topk, "PAIRS_AT_ONCE", 200)
+    assert topk.best_in_block(ids[:30], vectors[:30], ids, vectors, 4).equals(whole)
+
+
 def test_main_text_drops_repeated_branches(spark):
     pages = [(i, f"http://h.example/{i}", f"<body><div class=top>Our site</div><div class=body><p>Story {i} &amp; more</p></div><footer>End</footer></body>") for i in range(8)]
     table = spark.createDataFrame([*pages, (8, None, None), (9, "x", "")], "page_id long, url string, html string")
