@@ -335,7 +335,9 @@ def productivity_drivers(
     for name, inputs in sets.items():
         rows = models.assemble(rows, [column for c in inputs for column in columns[c]], out=name)
     rows = rows.withColumn("is_test", below_fraction(hash_draw(42, "record_id"), 0.2))
-    data = cut_lineage(rows.select("record_id", "is_test", "actual_productivity", *sets))
+    rows = rows.select("record_id", "is_test", "actual_productivity", *sets)
+    # Forests draw their samples by the order of rows, which the input's files leave open.
+    data = cut_lineage(rows.repartition("record_id").sortWithinPartitions("record_id", "actual_productivity"))
     train, scored = data.where(~F.col("is_test")), data.where("is_test")
     jobs = [(name, models.regressor("forest", settings).setFeaturesCol(name), "actual_productivity") for name in sets]
     for name, model in models.fit_many(jobs, train, settings.parallelism).items():
