@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from salescope.operators import order_lines
 from salescope.plans import sales
 from salescope.plans import sales_sql as q
+from salescope.sources.tables import read_orders
 from tests.conftest import check_against_sql
 
 CASES = [
@@ -116,3 +118,12 @@ def test_customer_metrics_with_one_customer_holding_a_third(spark):
     assert (got["UniqueProducts"] == g["product_id"].nunique()).all()
     assert (got["TotalQuantity"] == g["quantity"].sum().astype("int64")).all()
     assert ((got["TotalSpent"] - g["sales"].sum()).abs() < 1e-6).all()
+
+
+def test_more_order_lines_are_compared_by_more_tasks(spark, small_dir, monkeypatch):
+    orders = read_orders(spark, small_dir)
+    monkeypatch.setattr(order_lines, "ROWS_PER_TASK", orders.count() // 50)
+    lines = order_lines.current_order_lines(orders)
+    assert lines.rdd.getNumPartitions() > 50
+    monkeypatch.undo()
+    assert sorted(lines.collect(), key=str) == sorted(order_lines.current_order_lines(orders).collect(), key=str)
