@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.linalg import Vectors
 
 from salescope.operators.boosting import BoostedTrees
@@ -67,3 +68,20 @@ def test_constant_labels_and_no_rows(spark):
     assert predictions(BoostedTrees(3, 0.1, 2).fit(rows), rows) == [5.0, 5.0]
     with pytest.raises(ValueError):
         BoostedTrees(3, 0.1, 2).fit(rows.limit(0))
+
+
+@pytest.mark.parametrize("values_in_a_task", [600, 10])
+def test_wide_codes_are_held_by_their_values(spark, monkeypatch, values_in_a_task):
+    # 240 rows of 121 features, of which two are not 0.
+    rng = np.random.default_rng(2)
+    level, month = np.repeat(np.arange(120), 2), rng.integers(1, 13, 240)
+    y = 5.0 * (level % 7) + month + rng.normal(size=240)
+    rows = spark.createDataFrame([(int(a), float(b), float(c)) for a, b, c in zip(level, month, y)], "level int, month double, label double")
+    coded = OneHotEncoder(inputCols=["level"], outputCols=["code"], dropLast=False).fit(rows).transform(rows)
+    rows = VectorAssembler(inputCols=["code", "month"], outputCol="features").transform(coded).repartition(3).cache()
+    if values_in_a_task == 600:
+        monkeypatch.setattr(BoostedTrees, "_fit_dealt", None)
+    model = BoostedTrees(6, 0.3, 3, 1.0, values_in_a_task=values_in_a_task).fit(rows)
+    known = rows.collect()
+    expected = plain_boosting(np.array([r.features.toArray() for r in known]), np.array([r.label for r in known]), 6, 0.3, 3, 1.0)
+    assert predictions(model, rows) == pytest.approx(list(expected), rel=1e-9)
