@@ -49,14 +49,14 @@ def plain_boosting(x: np.ndarray, y: np.ndarray, rounds: int, rate: float, depth
     return fitted
 
 
-@pytest.mark.parametrize("values_in_a_task", [10**6, 10])
-def test_fits_like_a_plain_version_in_one_task_and_in_many(spark, values_in_a_task):
+@pytest.mark.parametrize("values_in_a_task, bins_in_a_task", [(10**6, 0), (10, 0), (10, 10**6)])
+def test_fits_like_a_plain_version_in_one_task_and_in_many(spark, values_in_a_task, bins_in_a_task):
     rng = np.random.default_rng(1)
     x = rng.integers(0, 12, (300, 3)).astype(float)
     y = x[:, 0] * x[:, 1] + rng.normal(size=300)
     rows = table(spark, x, y).repartition(3).cache()
     order = [(tuple(r.features), r.label) for r in rows.collect()]
-    model = BoostedTrees(6, 0.3, 3, 1.0, values_in_a_task=values_in_a_task).fit(rows)
+    model = BoostedTrees(6, 0.3, 3, 1.0, values_in_a_task=values_in_a_task, bins_in_a_task=bins_in_a_task).fit(rows)
     expected = plain_boosting(np.array([f for f, _ in order]), np.array([v for _, v in order]), 6, 0.3, 3, 1.0)
     assert predictions(model, rows) == pytest.approx(list(expected), rel=1e-9)
     staged = np.array([r.p for r in rows.select(model.after_rounds([0, 6]).alias("p")).collect()])

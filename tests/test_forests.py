@@ -35,7 +35,7 @@ def test_trees_differ_by_their_samples_and_reruns_agree(steps, monkeypatch):
     model = Forest(5, 3).fit(steps)
     assert len({tuple(t.weight) for t in model.trees}) == 5
     monkeypatch.setattr(forests, "SUMS_AT_ONCE", 1)
-    again = Forest(5, 3).fit(steps)
+    again = Forest(5, 3, bins_in_a_task=0).fit(steps)
     assert all(np.allclose(a.weight, b.weight) for a, b in zip(model.trees, again.trees))
 
 
@@ -47,3 +47,10 @@ def test_many_products_are_held_by_their_codes(spark):
     found = Forest(10, 5).fit(rows).transform(rows).groupBy("label").avg("prediction").collect()
     means = {r[0]: r[1] for r in found}
     assert means[100.0] > 80 and means[0.0] < 1
+
+
+def test_few_rows_need_no_exchange_for_each_level(steps, monkeypatch):
+    expected = Forest(5, 3, bins_in_a_task=0).fit(steps)
+    monkeypatch.setattr(Forest, "_grow", None)
+    found = Forest(5, 3).fit(steps)
+    assert all(np.array_equal(a.cut, b.cut) and np.allclose(a.weight, b.weight) for a, b in zip(expected.trees, found.trees))
