@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from salescope.operators import models, sampling
@@ -10,7 +11,12 @@ from salescope.operators.boosting import BoostedTrees
 from salescope.plans import products
 
 
-def test_grid_scores_equal_fits_on_single_rows(spark):
+@pytest.mark.parametrize("values_in_a_task", [products.VALUES_IN_A_TASK, 0])
+def test_grid_scores_equal_fits_on_single_rows(spark, monkeypatch, values_in_a_task):
+    monkeypatch.setattr(products, "VALUES_IN_A_TASK", values_in_a_task)
+    if values_in_a_task:
+        # Few rows need no Spark fit of their own for each point of the grid.
+        monkeypatch.setattr(products, "_missed_by_job", None)
     rng = np.random.default_rng(5)
     rows = [(i, int(m), float(m % 5), float(s)) for i, (m, s) in enumerate(zip(rng.integers(1, 13, 240), rng.normal(50, 9, 240)))]
     rows = [(i, m, c, s + 8 * c + (m > 6) * 20) for i, m, c, s in rows]
