@@ -34,8 +34,13 @@ def list_price_realisation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dashboard_sales_cube(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales, orders and buyers for every choice of month, category and segment, with subtotals."""
-    lines = _lines_with_segment(spark, folder).withColumn("first_day", F.trunc("order_date", "month"))
+    """Sales, orders and buyers for every choice of month, category and segment, with subtotals.
+
+    Every line counts in eight of them, and a task keeps the orders and buyers that it met in each,
+    so the joined lines are dealt anew, a bounded number to a task.
+    """
+    landed = SalesTables.read(spark, folder).orders.count()
+    lines = order_lines.dealt_by_order(_lines_with_segment(spark, folder), landed).withColumn("first_day", F.trunc("order_date", "month"))
     whole = lambda c: (F.grouping(c) == 1).alias(f"all_{c}")
     cube = lines.cube("first_day", "category_id", "segment").agg(
         whole("first_day"), whole("category_id"), whole("segment"),

@@ -22,3 +22,8 @@ from tests.conftest import check_against_sql
 def test_insights_match_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     check_against_sql(job(spark, folder), sql, folder)
+
+
+def test_cube_deals_the_joined_lines_over_tasks(spark, small_dir):
+    plan = insights.dashboard_sales_cube(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("RepartitionByExpression") < plan.index("Join")
